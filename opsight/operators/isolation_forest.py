@@ -201,7 +201,7 @@ def _tree_builder(seed: int, max_depth: int, n_features: int):
 def assign_trees(data: DataFrame, key: str, n: int, n_trees: int, psi: int, seed: int) -> DataFrame:
     """(tree, row) pairs: each tree gets psi distinct rows chosen by keyed draws."""
     if n >= n_trees * psi:
-        pool = select_smallest(data, n_trees * psi, key, "iforest_pool", seed).filter("selected").drop("selected")
+        pool = select_smallest(data, n_trees * psi, key, "iforest_pool", seed, rows=n).filter("selected").drop("selected")
         h = draws.hash32(key, "iforest_pool", seed)
         # the pool is bounded by n_trees x psi rows, so one ordered pass over it is small
         ranked = pool.withColumn("__r", F.row_number().over(Window.orderBy(h, F.col(key))) - 1)

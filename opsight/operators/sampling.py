@@ -19,46 +19,48 @@ from opsight.functions import draws
 _SPACE = 1 << 32
 
 
-def _pivot(df: DataFrame, h: str, key: str, k: int, buckets: int, small: int):
-    """Return the k-th smallest (h, key) pair of ``df`` (1-based), or None when k <= 0."""
+def _histogram(df: DataFrame, h: str, lo: int, width: int):
+    hist = df.groupBy(F.floor((F.col(h) - F.lit(lo)) / F.lit(width)).cast("long").alias("b")).count().collect()
+    b_idx = np.array([r["b"] for r in hist], dtype=np.int64)
+    b_cnt = np.array([r["count"] for r in hist], dtype=np.int64)
+    order = np.argsort(b_idx)
+    return b_idx[order], b_cnt[order]
+
+
+def _pivot(df: DataFrame, h: str, key: str, k: int, buckets: int, small: int, rows: int | None = None):
+    """Return the k-th smallest (h, key) pair of ``df`` (1-based), or None when k <= 0.
+
+    ``rows`` (the row count, when known) skips the histogram for small inputs and sizes
+    it for large ones, aiming at a boundary bucket of about ``small / 4`` rows.
+    """
     if k <= 0:
         return None
-    lo, hi, need = 0, _SPACE, k
-    cur = df
-    while True:
-        span = hi - lo
-        if span > 1:
-            width = -(-span // buckets)
-            hist = (cur.groupBy(F.floor((F.col(h) - F.lit(lo)) / F.lit(width)).cast("long").alias("b"))
-                    .count().collect())
-            if not hist:
+    need, cur = k, df
+    if rows is not None and rows <= small:
+        need = min(k, rows)
+    else:
+        if rows is not None:
+            buckets = int(min(buckets, max(64, -(-4 * rows // small))))
+        lo, hi = 0, _SPACE
+        while hi - lo > 1:
+            width = -(-(hi - lo) // buckets)
+            b_idx, b_cnt = _histogram(cur, h, lo, width)
+            if b_cnt.size == 0:
                 return None
-            b_idx = np.array([r["b"] for r in hist], dtype=np.int64)
-            b_cnt = np.array([r["count"] for r in hist], dtype=np.int64)
-            order = np.argsort(b_idx)
-            b_idx, b_cnt = b_idx[order], b_cnt[order]
-            total = int(b_cnt.sum())
-            if need > total:
-                need = total
+            need = min(need, int(b_cnt.sum()))
             cum = np.cumsum(b_cnt)
             t = int(np.searchsorted(cum, need))
-            before = int(cum[t - 1]) if t > 0 else 0
-            in_bucket = int(b_cnt[t])
-            need -= before
-            new_lo = lo + int(b_idx[t]) * width
-            new_hi = min(hi, new_lo + width)
-            lo, hi = new_lo, new_hi
+            need -= int(cum[t - 1]) if t > 0 else 0
+            lo, hi = lo + int(b_idx[t]) * width, min(hi, lo + (int(b_idx[t]) + 1) * width)
             cur = cur.filter((F.col(h) >= F.lit(lo)) & (F.col(h) < F.lit(hi)))
-            if in_bucket <= small or hi - lo <= 1:
+            if int(b_cnt[t]) <= small:
                 break
-        else:
-            break
     row = cur.select(h, key).orderBy(F.col(h), F.col(key)).offset(need - 1).limit(1).collect()
     return (row[0][0], row[0][1]) if row else None
 
 
 def select_smallest(df: DataFrame, k: int, key: str, salt: str, seed: int = 42, flag: str = "selected",
-                    buckets: int = 65536, small: int = 200_000) -> DataFrame:
+                    buckets: int = 65536, small: int = 200_000, rows: int | None = None) -> DataFrame:
     """Add boolean ``flag``: true for exactly ``min(k, rows)`` rows chosen uniformly at random.
 
     ``key`` must be unique per row; the draw is keyed on it, so the choice does not depend
@@ -66,7 +68,7 @@ def select_smallest(df: DataFrame, k: int, key: str, salt: str, seed: int = 42,
     """
     h = f"__h_{flag}"
     keyed = df.withColumn(h, draws.hash32(key, salt, seed))
-    pivot = _pivot(keyed.select(h, key), h, key, int(k), buckets, small)
+    pivot = _pivot(keyed.select(h, key), h, key, int(k), buckets, small, rows)
     if pivot is None:
         return keyed.withColumn(flag, F.lit(False)).drop(h)
     ph, pk = pivot

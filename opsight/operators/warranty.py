@@ -152,11 +152,15 @@ def row_key(df: DataFrame, columns: list[str], out: str = "__row_key") -> DataFr
 
 
 def train_test_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Label exactly ceil(test_size x rows) rows 'test', chosen uniformly at random; the rest 'train'."""
-    keyed = row_key(frame, frame.columns)
+    """Label exactly ceil(test_size x rows) rows 'test', chosen uniformly at random; the rest 'train'.
+
+    The keyed frame is checkpointed to the shared checkpoint folder: the count, the draw
+    histogram and the final labelling all read it instead of recomputing its lineage.
+    """
+    keyed = row_key(frame, frame.columns).checkpoint(eager=True)
     n = keyed.count()
     k = math.ceil(Fraction(str(test_size)) * n)
-    flagged = select_smallest(keyed, k, "__row_key", "train_test_split", seed, flag="__test")
+    flagged = select_smallest(keyed, k, "__row_key", "train_test_split", seed, flag="__test", rows=n)
     return flagged.withColumn("split", F.when(F.col("__test"), "test").otherwise("train")).drop("__test", "__row_key")
 
 

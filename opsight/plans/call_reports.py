@@ -167,7 +167,7 @@ def cap_labels(calls: DataFrame, rate: float = 0.10, seed: int = 42) -> DataFram
     k = math.floor(Fraction(str(rate)) * n)
     if m <= k:
         return calls
-    chosen = select_smallest(calls.filter(F.col("is_anomaly") == 1).select("call_id"), k, "call_id", "label_cap", seed)
+    chosen = select_smallest(calls.filter(F.col("is_anomaly") == 1).select("call_id"), k, "call_id", "label_cap", seed, rows=m)
     keep = chosen.filter("selected").select("call_id", F.lit(True).alias("__keep"))
     out = calls.join(keep, "call_id", "left")
     relabel = (F.col("is_anomaly") == 1) & F.col("__keep").isNull()
