@@ -90,6 +90,28 @@ class IsolationForestModel:
         return self.feature.shape[0]
 
     # -------------------------------------------------------------- scoring
+    def _flat(self):
+        """Flat walk tables: a leaf points to itself, and leaf_path holds depth + c(size)."""
+        cached = self.extra.get("_flat") if isinstance(self.extra, dict) else None
+        if cached is not None:
+            return cached
+        T, M = self.feature.shape
+        own = np.arange(T * M).reshape(T, M)
+        base = (np.arange(T) * M)[:, None]
+        internal = self.feature >= 0
+        left = np.where(internal, base + self.left, own)
+        right = np.where(internal, base + self.right, own)
+        thr = np.where(internal, self.threshold_at, np.inf)
+        depth = np.zeros((T, M))
+        for _ in range(self.max_depth):
+            for child in (self.left, self.right):
+                rows, cols = np.nonzero(internal)
+                depth[rows, child[rows, cols]] = depth[rows, cols] + 1
+        leaf_path = depth + average_path(np.maximum(self.size, 0))
+        flat = (np.maximum(self.feature, 0).ravel(), thr.ravel(), left.ravel(), right.ravel(), leaf_path.ravel())
+        self.extra = {**(self.extra or {}), "_flat": flat}
+        return flat
+
     def raw_scores(self, X: np.ndarray) -> np.ndarray:
         """Isolation scores in (0, 1]; NaN for rows with a missing feature."""
         n, T = X.shape[0], self.n_trees
@@ -97,22 +119,16 @@ class IsolationForestModel:
         ok = ~np.isnan(X).any(axis=1)
         if not ok.any():
             return out
-        Xo = X[ok]
-        m = Xo.shape[0]
-        rows = np.arange(m)[:, None]
-        trees = np.arange(T)[None, :]
-        node = np.zeros((m, T), dtype=np.int64)
-        depth = np.zeros((m, T))
-        for _ in range(self.max_depth + 1):
-            f = self.feature[trees, node]
-            internal = f >= 0
-            if not internal.any():
-                break
-            xv = Xo[rows, np.where(internal, f, 0)]
-            nxt = np.where(xv < self.threshold_at[trees, node], self.left[trees, node], self.right[trees, node])
-            node = np.where(internal, nxt, node)
-            depth += internal
-        path = depth + average_path(self.size[trees, node])
+        feat, thr, left, right, leaf_path = self._flat()
+        Xo = np.ascontiguousarray(X[ok])
+        m, d = Xo.shape
+        Xf = Xo.ravel()
+        row_off = (np.arange(m) * d)[:, None]
+        node = np.broadcast_to((np.arange(T) * self.feature.shape[1])[None, :], (m, T)).copy()
+        for _ in range(self.max_depth):
+            xv = Xf.take(row_off + feat.take(node))
+            node = np.where(xv < thr.take(node), left.take(node), right.take(node))
+        path = leaf_path.take(node)
         out[ok] = 2.0 ** (-path.mean(axis=1) / float(average_path(self.psi)))
         return out
 
@@ -151,7 +167,7 @@ class IsolationForestModel:
         spark.createDataFrame(self.node_rows(), TREE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
         meta = {"psi": self.psi, "max_depth": self.max_depth, "features": self.features, "seed": self.seed,
                 "contamination": self.contamination, "threshold": self.threshold, "name": self.name,
-                "n_trees": self.n_trees, "extra": self.extra}
+                "n_trees": self.n_trees, "extra": {k: v for k, v in (self.extra or {}).items() if not k.startswith("_")}}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
@@ -244,5 +260,5 @@ def fit(df: DataFrame, features: list[str], key: str, n_trees: int = 200, max_sa
     raw = df.select(*[F.col(c) for c in features]).withColumn("s", model.score_column(spark))
     q = raw.agg(F.percentile_approx("s", 1.0 - contamination, 100_000)).first()[0]
     model.threshold = float(q)
-    model.extra = {"train_rows": n}
+    model.extra = {**model.extra, "train_rows": n}
     return model

@@ -177,3 +177,19 @@ def model_reload_rescoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = saved_model(spark, tables_dir)
     prod = C.with_calendar(C.split_calls(read_table(spark, tables_dir, "calls"), "PROD"))
     return model.transform(prod).select("call_id", "pred_is_anomaly", "anomaly_score")
+
+
+def _model_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PROD calls joined to the stored forest scores (running the anomaly job if needed)."""
+    saved_model(spark, tables_dir)
+    return R.scored_base(read_table(spark, tables_dir, "calls"), spark.read.parquet(scored_path(spark)))
+
+
+def model_top_anomalies_per_agent(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The 10 highest forest scores per month and agent among flagged PROD calls."""
+    return R.top_anomalies(_model_base(spark, tables_dir), "agent_id", k)
+
+
+def model_agent_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest-predicted and true anomalies per month and agent, with prediction-label matches."""
+    return R.month_summary(_model_base(spark, tables_dir), "agent_id", with_match=True)
