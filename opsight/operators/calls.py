@@ -49,10 +49,15 @@ def _ts_literal(day: str) -> Column:
 
 
 def distinct_calls(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``call_id`` (copies are identical), optionally projecting first."""
+    """One row per ``call_id``, optionally projecting first.
+
+    Copies of a call are identical in every column, so a plain ``distinct`` of the
+    projected columns keeps one row per call; it runs as a hash aggregate with a map-side
+    partial step, where keeping the first row per key would need a sort-based aggregate.
+    """
     if columns is not None:
         calls = calls.select(*dict.fromkeys(["call_id", *columns]))
-    return calls.dropDuplicates(["call_id"])
+    return calls.distinct()
 
 
 def split_label(date_col="call_date", train_end: str = TRAIN_END, test_end: str = TEST_END) -> Column:
