@@ -141,7 +141,8 @@ def tenure_factor(months="agent_tenure_months") -> Column:
     """min(1.5, max(0.9, 1.5 - months / 100)), exact in hundredths."""
     m = F.col(months) if isinstance(months, str) else months
     hundredths = F.least(F.lit(150), F.greatest(F.lit(90), F.lit(150) - m))
-    return (hundredths.cast("decimal(5,0)") / F.lit(100).cast("decimal(5,0)")).cast("decimal(5,2)")
+    factor = (hundredths.cast("decimal(5,0)") / F.lit(100).cast("decimal(5,0)")).cast("decimal(5,2)")
+    return F.when(m.isNotNull(), factor)
 
 
 def tenure_adjust(df: DataFrame) -> DataFrame:
@@ -176,8 +177,9 @@ def usage_counts(df: DataFrame, seed: int = 42, key: str = "call_id", km_col: st
     s = F.col(km_col)
     j = draws.uniform_int(key, "searches", 0, 2, seed)
     i = draws.uniform_int(key, "articles", 0, 1, seed)
-    searches = F.when(s == 0, 0).otherwise(F.greatest(F.lit(1), F.ceil(s / 60).cast("int") + j))
-    articles = F.when(s == 0, 0).otherwise(F.greatest(F.lit(1), F.ceil(s / 120).cast("int") + i))
+    # greatest() skips nulls, so a null time is handled before it
+    searches = F.when(s.isNull(), None).when(s == 0, 0).otherwise(F.greatest(F.lit(1), F.ceil(s / 60).cast("int") + j))
+    articles = F.when(s.isNull(), None).when(s == 0, 0).otherwise(F.greatest(F.lit(1), F.ceil(s / 120).cast("int") + i))
     return df.withColumns({"searches": searches.cast("int"), "articles": articles.cast("int")})
 
 

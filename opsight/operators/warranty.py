@@ -165,8 +165,10 @@ def train_test_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42) -
 
 
 def standin_risk() -> Column:
-    """Fixed risk from pressure, used to check the risk views without a model."""
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.lit(2000.0) - F.col("fuel_rail_pressure_psi")) / F.lit(1000.0)))
+    """Fixed risk from pressure, used to check the risk views without a model; null without pressure."""
+    p = F.col("fuel_rail_pressure_psi")
+    # least() and greatest() skip nulls, so a null pressure is handled before them
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.lit(2000.0) - p) / F.lit(1000.0))))
 
 
 def high_risk_vehicles(scored: DataFrame, prob_col: str = "failure_probability", limit: float = HIGH_RISK) -> DataFrame:

@@ -67,7 +67,8 @@ def tenure_adjust(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TENURE_ADJUST_SQL = f"""WITH {_DISTINCT}, f AS (
   SELECT call_id, handle_time_sec, km_time_sec,
-         CAST(least(150, greatest(90, 150 - agent_tenure_months)) AS DECIMAL(5,0)) / 100 AS fac FROM c)
+         CASE WHEN agent_tenure_months IS NOT NULL THEN
+           CAST(least(150, greatest(90, 150 - agent_tenure_months)) AS DECIMAL(5,0)) / 100 END AS fac FROM c)
 SELECT call_id, CAST(fac AS DOUBLE) AS tenure_factor,
        CAST(round(CAST(handle_time_sec AS DECIMAL(14,2)) * CAST(fac AS DECIMAL(5,2)), 2) AS DOUBLE) AS adjusted_handle_sec,
        CAST(round(CAST(km_time_sec AS DECIMAL(14,2)) * CAST(fac AS DECIMAL(5,2)), 2) AS DOUBLE) AS adjusted_km_sec
@@ -97,9 +98,9 @@ def usage_counts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFr
 
 USAGE_COUNTS_SQL = f"""WITH {_DISTINCT}
 SELECT call_id,
-  CAST(CASE WHEN km_time_sec = 0 THEN 0 ELSE greatest(1, CAST(ceil(km_time_sec / 60) AS INTEGER)
+  CAST(CASE WHEN km_time_sec IS NULL THEN NULL WHEN km_time_sec = 0 THEN 0 ELSE greatest(1, CAST(ceil(km_time_sec / 60) AS INTEGER)
        + CAST(({duck_hash32('call_id', 'searches')} * 3) >> 32 AS INTEGER)) END AS INTEGER) AS searches,
-  CAST(CASE WHEN km_time_sec = 0 THEN 0 ELSE greatest(1, CAST(ceil(km_time_sec / 120) AS INTEGER)
+  CAST(CASE WHEN km_time_sec IS NULL THEN NULL WHEN km_time_sec = 0 THEN 0 ELSE greatest(1, CAST(ceil(km_time_sec / 120) AS INTEGER)
        + CAST(({duck_hash32('call_id', 'articles')} * 2) >> 32 AS INTEGER)) END AS INTEGER) AS articles
 FROM c"""
 

@@ -56,7 +56,8 @@ frame AS (
          CASE WHEN st.vin IN (SELECT vin FROM sc) THEN 1 ELSE 0 END AS has_failed
   FROM st LEFT JOIN sv ON st.vin = sv.vin),
 tv AS (SELECT st.*, sv.fuel_pump_supplier, sv.assembly_plant, sv.model_year, sv.engine_series FROM st JOIN sv ON st.vin = sv.vin)"""
-_RISK_SQL = "least(1, greatest(0, (2000 - fuel_rail_pressure_psi) / 1000))"
+_RISK_SQL = ("CASE WHEN fuel_rail_pressure_psi IS NOT NULL THEN "
+             "least(1, greatest(0, (2000 - fuel_rail_pressure_psi) / 1000)) END")
 
 
 def silver_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,10 +219,9 @@ def risk_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RISK_BY_LOCATION_SQL = f"""WITH {_SILVER_SQL}, v AS (
-  SELECT vin, assembly_plant, fuel_pump_supplier, max({_RISK_SQL}) AS risk FROM tv
-  WHERE fuel_rail_pressure_psi IS NOT NULL GROUP BY ALL)
+  SELECT vin, assembly_plant, fuel_pump_supplier, max({_RISK_SQL}) AS risk FROM tv GROUP BY ALL)
 SELECT assembly_plant, fuel_pump_supplier, CASE WHEN risk > 0.7 THEN 'High' ELSE 'Normal' END AS risk_level,
-       CAST(count(DISTINCT vin) AS BIGINT) AS vehicles FROM v GROUP BY ALL"""
+       CAST(count(DISTINCT vin) AS BIGINT) AS vehicles FROM v WHERE risk IS NOT NULL GROUP BY ALL"""
 
 
 def risk_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,3 +66,12 @@ def test_edge_cases(spark):
     tel = spark.createDataFrame([(1200.0, 4.5), (1199.0, 4.6)], "fuel_rail_pressure_psi double, vibration_x_g double")
     tel = tel.withColumns({"vin": F.lit("V"), "snapshot_timestamp": F.lit(None).cast("timestamp_ntz")})
     assert [r.derived_dtcs for r in W.fault_codes(tel).collect()] == [[], ["P0087", "P0325"]]
+
+
+def test_risk_without_pressure_is_null_and_left_off_the_map(spark):
+    rows = [("A", "P1", "S1", None), ("B", "P1", "S1", 1100.0), ("C", "P1", "S1", 1900.0)]
+    df = spark.createDataFrame(rows, "vin string, assembly_plant string, fuel_pump_supplier string, fuel_rail_pressure_psi double")
+    scored = df.withColumn("risk", W.standin_risk())
+    assert [r.risk for r in scored.orderBy("vin").collect()][0] is None
+    out = sorted(tuple(r) for r in W.risk_by_location(scored).collect())
+    assert out == [("P1", "S1", "High", 1), ("P1", "S1", "Normal", 1)]
