@@ -207,10 +207,27 @@ def risk_by_location(tv_scored: DataFrame, prob_col: str = "risk") -> DataFrame:
         F.countDistinct("vin").alias("vehicles"))
 
 
-def risk_crossings(scores: DataFrame, limit: float = 0.8) -> DataFrame:
-    """Scoring runs where a vehicle's probability moves above ``limit`` (a first score above counts)."""
-    s = scores.dropDuplicates().filter(F.col("failure_probability").isNotNull())
-    w = Window.partitionBy("vin").orderBy(F.col("scored_at"), F.col("failure_probability"))
-    s = s.withColumn("previous_probability", F.lag("failure_probability").over(w))
-    crossing = (F.col("failure_probability") > limit) & (F.col("previous_probability").isNull() | (F.col("previous_probability") <= limit))
-    return s.filter(crossing).select("vin", "scored_at", "failure_probability", "previous_probability")
+def risk_crossings(scores: DataFrame, limit: float = 0.8, range_seconds: int = 86400) -> DataFrame:
+    """Scoring runs where a vehicle's probability moves above ``limit`` (a first score above counts).
+
+    The previous score of a row is found without ordering a vehicle's whole history in one
+    task: scores are cut into (vin, time range) groups, ordered within each group, and the
+    first row of a group takes the last score of the vehicle's nearest earlier range, which
+    comes from a one-row-per-range summary. A vehicle with a very long history is thus
+    spread over as many tasks as it has ranges.
+    """
+    s = scores.select("vin", "scored_at", "failure_probability").filter(
+        F.col("failure_probability").isNotNull()).distinct()
+    s = s.withColumn("__r", F.floor(F.unix_seconds(F.col("scored_at").cast("timestamp")) / F.lit(range_seconds)))
+    order = [F.col("scored_at"), F.col("failure_probability")]
+    w = Window.partitionBy("vin", "__r").orderBy(*order)
+    s = s.withColumns({"__prev": F.lag("failure_probability").over(w), "__first": F.row_number().over(w) == 1})
+    last = s.groupBy("vin", "__r").agg(
+        F.max_by("failure_probability", F.struct(*order)).alias("__last"))
+    carried = last.withColumn("__carry", F.lag("__last").over(Window.partitionBy("vin").orderBy("__r"))).select(
+        "vin", "__r", "__carry")
+    s = s.join(carried, ["vin", "__r"], "left").withColumn(
+        "previous_probability", F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev")))
+    p, prev = F.col("failure_probability"), F.col("previous_probability")
+    return s.filter((p > limit) & (prev.isNull() | (prev <= limit))).select(
+        "vin", "scored_at", "failure_probability", "previous_probability")

@@ -89,7 +89,8 @@ def prepare_labels(calls: DataFrame, out_path: str, rate: float = 0.10, seed: in
 
     Returns the label reports before and after the cap and the per-split shares.
     """
-    distinct = C.distinct_calls(calls)
+    # checkpointed once: the report, the cap's counts, its selection and the write all read it
+    distinct = C.distinct_calls(calls).checkpoint(eager=True)
     before = label_counts(distinct)
     capped = C.with_split(C.with_calendar(cap_labels(distinct, rate, seed)))
     write_table(capped, out_path, partition_by=["dataset_split"])
@@ -125,7 +126,10 @@ def run_anomaly_job(spark: SparkSession, calls: DataFrame, seed: int = SEED) ->
     train = prepared.filter(F.col("dataset_split") == "TRAIN")
     model = fit_model(train, seed)
     model.save(spark, model_path(spark))
-    test = model.transform(prepared.filter(F.col("dataset_split") == "TEST"))
+    test_path = work_path(spark, "calls", "test_scores")
+    write_table(model.transform(prepared.filter(F.col("dataset_split") == "TEST")).select(
+        "call_id", "is_anomaly", "pred_is_anomaly", "anomaly_score"), test_path)
+    test = spark.read.parquet(test_path)
     report = M.classification_report(test.filter(F.col("anomaly_score").isNotNull()), "is_anomaly", "pred_is_anomaly")
     auc = M.roc_auc(test, "is_anomaly", "anomaly_score")
     write_table(report, work_path(spark, "calls", "test_report"))

@@ -75,3 +75,24 @@ def test_risk_without_pressure_is_null_and_left_off_the_map(spark):
     assert [r.risk for r in scored.orderBy("vin").collect()][0] is None
     out = sorted(tuple(r) for r in W.risk_by_location(scored).collect())
     assert out == [("P1", "S1", "High", 1), ("P1", "S1", "Normal", 1)]
+
+
+def test_crossings_across_time_ranges_match_a_single_window(spark):
+    import datetime as dt
+    import random
+    from pyspark.sql import Window
+    rnd = random.Random(5)
+    rows = []
+    for v in range(20):
+        t = dt.datetime(2024, 12, 1)
+        for _ in range(rnd.randint(1, 40)):
+            t += dt.timedelta(hours=rnd.choice([0, 1, 7, 30]))
+            p = rnd.choice([0.2, 0.79, 0.8, 0.81, 0.95, None])
+            rows.append((f"V{v}", t, p, "m", t))
+    df = spark.createDataFrame(rows + rows[:15], "vin string, scored_at timestamp_ntz, failure_probability double, model_version string, written_at timestamp_ntz")
+    got = sorted(tuple(r) for r in W.risk_crossings(df, range_seconds=6 * 3600).collect())
+    s = df.dropDuplicates().filter("failure_probability is not null")
+    s = s.withColumn("prev", F.lag("failure_probability").over(Window.partitionBy("vin").orderBy("scored_at", "failure_probability")))
+    want = sorted(tuple(r) for r in s.filter("failure_probability > 0.8 and (prev is null or prev <= 0.8)").select(
+        "vin", "scored_at", "failure_probability", "prev").collect())
+    assert got == want and len(want) > 5
