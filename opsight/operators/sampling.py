@@ -79,14 +79,18 @@ def select_smallest(df: DataFrame, k: int, key: str, salt: str, seed: int = 42,
 def number_copies(df: DataFrame, out: str = "copy_index", block: int = 1_000_000) -> DataFrame:
     """Give each identical copy of a row its own index 0..c-1, keeping the rows' multiset.
 
-    Copies are counted with a map-side partial aggregate, then regenerated in blocks of at
-    most ``block`` rows that are spread over tasks, so a group of copies holding a large
-    share of the table never lands in a single task.
+    Copies are counted with a map-side partial aggregate. Groups of at most ``block`` copies
+    are regenerated where their count lands; larger groups are first cut into blocks of
+    ``block`` rows that are spread over tasks, so a group of copies holding a large share
+    of the table never lands in a single task, and only those few block rows move.
     """
     cols = df.columns
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__c"))
-    blocks = counts.withColumn("__b", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__c") - 1) / block))))
+    small = counts.filter(F.col("__c") <= block).select(
+        *cols, F.explode(F.sequence(F.lit(0).cast("long"), F.col("__c") - 1)).alias(out))
+    big = counts.filter(F.col("__c") > block)
+    blocks = big.withColumn("__b", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__c") - 1) / block))))
     blocks = blocks.repartition(F.col("__b"), *[F.col(c) for c in cols])
     start = F.col("__b") * block
     stop = F.least(F.col("__c"), start + block) - 1
-    return blocks.select(*cols, F.explode(F.sequence(start, stop)).alias(out))
+    return small.unionByName(blocks.select(*cols, F.explode(F.sequence(start, stop)).alias(out)))

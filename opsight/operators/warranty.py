@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.parsing import parse_code_list, parse_date_text, parse_timestamp_text
 from opsight.operators.sampling import number_copies, select_smallest
+from opsight.session import cut_lineage
 
 AS_OF = "2025-01-01 00:00:00"
 LOW_PRESSURE_CODE = "P0087"   # fuel rail pressure below threshold
@@ -154,10 +155,10 @@ def row_key(df: DataFrame, columns: list[str], out: str = "__row_key") -> DataFr
 def train_test_split(frame: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Label exactly ceil(test_size x rows) rows 'test', chosen uniformly at random; the rest 'train'.
 
-    The keyed frame is checkpointed to the shared checkpoint folder: the count, the draw
+    The keyed frame is written once to the shared checkpoint folder: the count, the draw
     histogram and the final labelling all read it instead of recomputing its lineage.
     """
-    keyed = row_key(frame, frame.columns).checkpoint(eager=True)
+    keyed = cut_lineage(row_key(frame, frame.columns))
     n = keyed.count()
     k = math.ceil(Fraction(str(test_size)) * n)
     flagged = select_smallest(keyed, k, "__row_key", "train_test_split", seed, flag="__test", rows=n)

@@ -18,7 +18,7 @@ from opsight.operators import isolation_forest as IF
 from opsight.operators import metrics as M
 from opsight.operators import reports as R
 from opsight.plans.call_reports import cap_labels, label_counts, label_share
-from opsight.session import path_exists, work_path
+from opsight.session import cut_lineage, path_exists, work_path
 from opsight.sources.tables import read_table, write_table
 
 log = logging.getLogger("opsight.calls")
@@ -90,7 +90,7 @@ def prepare_labels(calls: DataFrame, out_path: str, rate: float = 0.10, seed: in
     Returns the label reports before and after the cap and the per-split shares.
     """
     # checkpointed once: the report, the cap's counts, its selection and the write all read it
-    distinct = C.distinct_calls(calls).checkpoint(eager=True)
+    distinct = cut_lineage(C.distinct_calls(calls))
     before = label_counts(distinct)
     capped = C.with_split(C.with_calendar(cap_labels(distinct, rate, seed)))
     write_table(capped, out_path, partition_by=["dataset_split"])

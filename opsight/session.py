@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +48,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a frame once into the shared checkpoint folder and read it from there.
+
+    The frame is persisted first so that writing the checkpoint does not compute it a
+    second time; the cached copy is released once the files are written.
+    """
+    shared_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable location below the shared root, e.g. ``work_path(spark, 'models', 'iforest')``."""
     return "/".join([shared_root(spark), "opsight", *parts])
@@ -58,11 +71,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local filesystem checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on the file system that Spark sees."""
     jvm = spark.sparkContext._jvm
@@ -70,10 +78,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def is_local_master(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
