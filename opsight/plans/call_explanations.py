@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opsight.functions.textmodels import LocalTextBackend
 from opsight.operators import reports as R
 from opsight.operators import text as TX
-from opsight.session import work_path
+from opsight.session import data_path
 from opsight.sources.tables import append_table, read_table, write_table
 
 EXPLAIN_INSTRUCTION = ("You are a contact-centre quality analyst. In two sentences, explain why this call was "
@@ -37,10 +37,10 @@ def explain_anomalies(spark: SparkSession, tables_dir: str, model_name: str = "l
     """Explain every flagged PROD call and append the rows of this run to the explanations store."""
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = explain_calls(R.anomaly_payloads(R.standin_base(read_table(spark, tables_dir, "calls"))), model_name, run_time)
-    staged = work_path(spark, "calls", "explanation_runs", run_time.strftime("%Y%m%dT%H%M%S%f"))
+    staged = data_path(spark, tables_dir, "calls", "explanation_runs", run_time.strftime("%Y%m%dT%H%M%S%f"))
     write_table(rows, staged)
     this_run = spark.read.parquet(staged)
-    append_table(this_run, work_path(spark, "calls", "explanations"))
+    append_table(this_run, data_path(spark, tables_dir, "calls", "explanations"))
     return this_run
 
 
@@ -50,6 +50,6 @@ def summarize_patterns(spark: SparkSession, tables_dir: str, model_name: str = "
     payload = R.agent_month_payload(R.standin_base(read_table(spark, tables_dir, "calls")))
     out = payload.withColumn("r", TX.complete(F.concat(F.lit(PATTERN_INSTRUCTION), F.col("payload")), factory)).select(
         "year_month", F.col("r.value").alias("narrative"), F.col("r.error").alias("error"), F.lit(model_name).alias("model_name"))
-    path = work_path(spark, "calls", "pattern_summaries")
+    path = data_path(spark, tables_dir, "calls", "pattern_summaries")
     write_table(out, path)
     return spark.read.parquet(path)

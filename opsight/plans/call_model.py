@@ -18,7 +18,7 @@ from opsight.operators import isolation_forest as IF
 from opsight.operators import metrics as M
 from opsight.operators import reports as R
 from opsight.plans.call_reports import cap_labels, label_counts, label_share
-from opsight.session import cut_lineage, path_exists, work_path
+from opsight.session import cut_lineage, data_path, path_exists
 from opsight.sources.tables import read_table, write_table
 
 log = logging.getLogger("opsight.calls")
@@ -27,12 +27,12 @@ MODEL_NAME = "isolation-forest-200"
 N_TREES, MAX_SAMPLES, CONTAMINATION, SEED = 200, 256, 0.10, 42
 
 
-def model_path(spark: SparkSession) -> str:
-    return work_path(spark, "calls", "model")
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    return data_path(spark, tables_dir, "calls", "model")
 
 
-def scored_path(spark: SparkSession) -> str:
-    return work_path(spark, "calls", "scored")
+def scored_path(spark: SparkSession, tables_dir: str) -> str:
+    return data_path(spark, tables_dir, "calls", "scored")
 
 
 # ---------------------------------------------------------------- generation
@@ -103,7 +103,7 @@ def prepare_labels(calls: DataFrame, out_path: str, rate: float = 0.10, seed: in
 
 def call_label_preparation(spark: SparkSession, tables_dir: str, rate: float = 0.10, seed: int = 42) -> DataFrame:
     """Cap labels at a tenth, split by date and store TRAIN, TEST and PROD."""
-    out = prepare_labels(read_table(spark, tables_dir, "calls"), work_path(spark, "calls", "splits"), rate, seed)
+    out = prepare_labels(read_table(spark, tables_dir, "calls"), data_path(spark, tables_dir, "calls", "splits"), rate, seed)
     return out["stored"].select("call_id", "is_anomaly", "anomaly_reason", "dataset_split")
 
 
@@ -120,24 +120,27 @@ def fit_model(train: DataFrame, seed: int = SEED) -> IF.IsolationForestModel:
     return IF.fit(train, C.CALL_FEATURES, "call_id", N_TREES, MAX_SAMPLES, CONTAMINATION, seed, MODEL_NAME)
 
 
-def run_anomaly_job(spark: SparkSession, calls: DataFrame, seed: int = SEED) -> dict:
-    """Fit on TRAIN, evaluate on TEST, save the model, score and store PROD, publish views."""
-    prepared = feature_table(calls, work_path(spark, "calls", "prepared"))
+def run_anomaly_job(spark: SparkSession, calls: DataFrame, root: str, seed: int = SEED) -> dict:
+    """Fit on TRAIN, evaluate on TEST, save the model, score and store PROD, publish views.
+
+    Outputs go below ``root``: prepared calls, model, TEST scores and report, PROD scores.
+    """
+    prepared = feature_table(calls, f"{root}/prepared")
     train = prepared.filter(F.col("dataset_split") == "TRAIN")
     model = fit_model(train, seed)
-    model.save(spark, model_path(spark))
-    test_path = work_path(spark, "calls", "test_scores")
+    model.save(spark, f"{root}/model")
+    test_path = f"{root}/test_scores"
     write_table(model.transform(prepared.filter(F.col("dataset_split") == "TEST")).select(
         "call_id", "is_anomaly", "pred_is_anomaly", "anomaly_score"), test_path)
     test = spark.read.parquet(test_path)
     report = M.classification_report(test.filter(F.col("anomaly_score").isNotNull()), "is_anomaly", "pred_is_anomaly")
     auc = M.roc_auc(test, "is_anomaly", "anomaly_score")
-    write_table(report, work_path(spark, "calls", "test_report"))
-    write_table(auc, work_path(spark, "calls", "test_auc"))
+    write_table(report, f"{root}/test_report")
+    write_table(auc, f"{root}/test_auc")
     prod = model.transform(prepared.filter(F.col("dataset_split") == "PROD"))
     scored = prod.select("call_id", *C.CALL_FEATURES, "pred_is_anomaly", "anomaly_score")
-    write_table(scored, scored_path(spark))
-    stored = spark.read.parquet(scored_path(spark))
+    write_table(scored, f"{root}/scored")
+    stored = spark.read.parquet(f"{root}/scored")
     base = R.scored_base(calls, stored)
     views = {
         "anomaly_base": R.anomaly_base(base),
@@ -148,14 +151,14 @@ def run_anomaly_job(spark: SparkSession, calls: DataFrame, seed: int = SEED) ->
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    log.info("test report: %s; auc: %s", [r.asDict() for r in spark.read.parquet(work_path(spark, "calls", "test_report")).collect()],
-             spark.read.parquet(work_path(spark, "calls", "test_auc")).first())
+    log.info("test report: %s; auc: %s", [r.asDict() for r in spark.read.parquet(f"{root}/test_report").collect()],
+             spark.read.parquet(f"{root}/test_auc").first())
     return {"model": model, "scored": stored, "views": views}
 
 
 def call_anomaly_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole anomaly job; returns the stored PROD scores."""
-    out = run_anomaly_job(spark, read_table(spark, tables_dir, "calls"))
+    out = run_anomaly_job(spark, read_table(spark, tables_dir, "calls"), data_path(spark, tables_dir, "calls"))
     return out["scored"].select("call_id", "pred_is_anomaly", "anomaly_score")
 
 
@@ -165,15 +168,16 @@ def isolation_forest_fit(spark: SparkSession, tables_dir: str, seed: int = SEED)
     train = C.with_calendar(C.split_calls(calls, "TRAIN"))
     complete = train.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in C.CALL_FEATURES]) == 0)
     model = fit_model(complete, seed)
-    model.save(spark, work_path(spark, "calls", "fit_model"))
+    model.save(spark, data_path(spark, tables_dir, "calls", "fit_model"))
     return model.transform(complete).select("call_id", "anomaly_score", "pred_is_anomaly")
 
 
 def saved_model(spark: SparkSession, tables_dir: str) -> IF.IsolationForestModel:
     """The model saved by the anomaly job, running the job first when none is stored."""
-    if not path_exists(spark, f"{model_path(spark)}/meta"):
+    if not (path_exists(spark, f"{model_path(spark, tables_dir)}/meta")
+            and path_exists(spark, f"{scored_path(spark, tables_dir)}/_SUCCESS")):
         call_anomaly_scoring(spark, tables_dir).count()
-    return IF.IsolationForestModel.load(spark, model_path(spark))
+    return IF.IsolationForestModel.load(spark, model_path(spark, tables_dir))
 
 
 def model_reload_rescoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +190,7 @@ def model_reload_rescoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _model_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PROD calls joined to the stored forest scores (running the anomaly job if needed)."""
     saved_model(spark, tables_dir)
-    return R.scored_base(read_table(spark, tables_dir, "calls"), spark.read.parquet(scored_path(spark)))
+    return R.scored_base(read_table(spark, tables_dir, "calls"), spark.read.parquet(scored_path(spark, tables_dir)))
 
 
 def model_top_anomalies_per_agent(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

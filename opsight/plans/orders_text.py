@@ -15,7 +15,7 @@ from opsight.functions.textmodels import local_backend
 from opsight.operators import changelog as CL
 from opsight.operators import text as TX
 from opsight.operators.vectors import nearest, pair_distances
-from opsight.session import work_path
+from opsight.session import data_path
 from opsight.sources.tables import read_table, write_table
 
 EMBED_DIM = 768
@@ -34,7 +34,7 @@ def _log(spark, tables_dir):
 def incoming_orders_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current order table after applying the change log; stored with tombstones."""
     state = CL.merge_changes(CL.distinct_changes(_log(spark, tables_dir)))
-    path = work_path(spark, "orders", "state")
+    path = data_path(spark, tables_dir, "orders", "state")
     write_table(state, path)
     return CL.live_orders(spark.read.parquet(path))
 
@@ -66,7 +66,7 @@ def build_kb(orders: DataFrame, factory=local_backend, dim: int = EMBED_DIM) ->
 
 def build_knowledge_base(spark: SparkSession, tables_dir: str, factory=local_backend) -> DataFrame:
     """Key, text and embedding of every current order comment, stored replacing the old base."""
-    path = work_path(spark, "orders", "knowledge_base")
+    path = data_path(spark, tables_dir, "orders", "knowledge_base")
     write_table(build_kb(current_orders(spark, tables_dir), factory), path)
     return spark.read.parquet(path)
 
@@ -130,7 +130,7 @@ def rag_answer(spark: SparkSession, tables_dir: str, question: str = "Which orde
     prompt = F.concat(F.lit(RAG_INSTRUCTION + "\nContext:\n"), F.col("context"), F.lit("\nQuestion: " + question))
     # one model call for the whole context; its single reply is attached to every context row
     answer = context.select(TX.complete(prompt, factory).alias("r")).first()["r"]["value"]
-    path = work_path(spark, "orders", "rag_answer")
+    path = data_path(spark, tables_dir, "orders", "rag_answer")
     write_table(ctx.withColumn("answer", F.lit(answer).cast("string")), path)
     return spark.read.parquet(path).select("rank", "o_orderkey", "order_text", "distance", "answer")
 
@@ -157,8 +157,8 @@ def answer_for_key(spark: SparkSession, tables_dir: str, key: int | None = None,
 
 # ---------------------------------------------------------------- text-model columns
 
-def _store(spark, df: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, "orders", name)
+def _store(spark, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
+    path = data_path(spark, tables_dir, "orders", name)
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -170,7 +170,7 @@ def complete_prompt(spark: SparkSession, tables_dir: str, instruction: str = COM
     prompt = F.when(F.col("o_comment").isNotNull(), F.concat(F.lit(instruction), F.col("o_comment")))
     out = TX.with_text_result(orders.withColumn("r", TX.complete(prompt, factory)), "r", "completion")
     out = out.select("o_orderkey", "completion", "error", F.lit(TX.backend_name(factory)).alias("model_name"))
-    return _store(spark, out, "completions")
+    return _store(spark, tables_dir, out, "completions")
 
 
 def classify_by_prompt(spark: SparkSession, tables_dir: str, factory=local_backend) -> DataFrame:
@@ -179,14 +179,14 @@ def classify_by_prompt(spark: SparkSession, tables_dir: str, factory=local_backe
     prompt = F.when(F.col("o_comment").isNotNull(), TX.classify_prompt(F.col("o_comment")))
     out = TX.with_text_result(orders.withColumn("r", TX.complete(prompt, factory)), "r", "reply")
     out = out.select("o_orderkey", TX.normalise_label(F.col("reply")).alias("label"), "error")
-    return _store(spark, out, "classified")
+    return _store(spark, tables_dir, out, "classified")
 
 
 def comment_sentiment(spark: SparkSession, tables_dir: str, factory=local_backend) -> DataFrame:
     """Sentiment score and Positive / Negative / Neutral label per current comment."""
     orders = current_orders(spark, tables_dir)
     scored = orders.select("o_orderkey", TX.sentiment(F.col("o_comment"), factory).alias("sentiment_score"))
-    scored = _store(spark, scored, "sentiment")
+    scored = _store(spark, tables_dir, scored, "sentiment")
     return scored.withColumn("sentiment_label", TX.sentiment_label(F.col("sentiment_score")))
 
 
@@ -198,7 +198,7 @@ def summarize_comments(spark: SparkSession, tables_dir: str, factory=local_backe
     """A model summary of every current comment longer than 50 characters."""
     rows = _long_comments(spark, tables_dir)
     out = TX.with_text_result(rows.withColumn("r", TX.summarize(F.col("o_comment"), factory)), "r", "summary")
-    return _store(spark, out.select("o_orderkey", "o_comment", "summary", "error"), "summaries")
+    return _store(spark, tables_dir, out.select("o_orderkey", "o_comment", "summary", "error"), "summaries")
 
 
 def translate_summaries(spark: SparkSession, tables_dir: str, source: str = "en", target: str = "fr",
@@ -208,7 +208,7 @@ def translate_summaries(spark: SparkSession, tables_dir: str, source: str = "en"
     out = summaries.withColumn("t", TX.translate(F.col("summary"), source, target, factory)).select(
         "o_orderkey", "summary", F.col("t.value").alias("summary_fr"),
         F.coalesce(F.col("error"), F.col("t.error")).alias("error"))
-    return _store(spark, out, "translations")
+    return _store(spark, tables_dir, out, "translations")
 
 
 SUMMARY_ROWS_SQL = """WITH c AS (SELECT DISTINCT * FROM order_changes),

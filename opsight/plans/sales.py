@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsight.operators import forecast as FC
-from opsight.session import work_path
+from opsight.session import data_path
 from opsight.sources.tables import read_table, write_table
 
 
@@ -23,7 +23,7 @@ HAVING GROUPING(l_returnflag) = 1 OR l_returnflag IS NOT NULL"""
 
 def forecast_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit every daily series and store the model table (it predicts any horizon)."""
-    path = work_path(spark, "sales", "forecast_model")
+    path = data_path(spark, tables_dir, "sales", "forecast_model")
     write_table(FC.fit(daily_sales(spark, tables_dir)), path)
     return spark.read.parquet(path)
 

@@ -9,12 +9,20 @@ without the trained classifier use the stand-in risk
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.operators import failure_model as FM
+from opsight.operators import fleet
+from opsight.operators import metrics as M
 from opsight.operators import warranty as W
+from opsight.session import data_path
 from opsight.sources import schemas
-from opsight.sources.tables import read_optional, read_table, table_path
+from opsight.sources.tables import read_optional, read_table, table_path, write_csv, write_table
+
+log = logging.getLogger("opsight.warranty")
 
 
 def raw_tables(spark: SparkSession, tables_dir: str):
@@ -237,15 +245,13 @@ SELECT * FROM l WHERE failure_probability > 0.8 AND (previous_probability IS NUL
 
 # ---------------------------------------------------------------- whole jobs
 
-def silver_paths(spark: SparkSession) -> dict:
-    from opsight.session import work_path
-    return {t: work_path(spark, "warranty", "silver", t) for t in ("vehicles", "telemetry", "claims")}
+def silver_paths(spark: SparkSession, tables_dir: str) -> dict:
+    return {t: data_path(spark, tables_dir, "warranty", "silver", t) for t in ("vehicles", "telemetry", "claims")}
 
 
 def refresh_silver(spark: SparkSession, raw_vehicles: DataFrame, raw_telemetry: DataFrame, raw_claims: DataFrame,
                    paths: dict, as_of: str = W.AS_OF) -> DataFrame:
     """Write the three silver tables (replacing old versions) and report rows in and out."""
-    from opsight.sources.tables import write_table
     outputs = {"vehicles": W.silver_vehicles(raw_vehicles), "telemetry": W.silver_telemetry(raw_telemetry),
                "claims": W.silver_claims(raw_claims, as_of)}
     counts = []
@@ -258,7 +264,7 @@ def refresh_silver(spark: SparkSession, raw_vehicles: DataFrame, raw_telemetry:
 def warranty_silver_refresh(spark: SparkSession, tables_dir: str, as_of: str = W.AS_OF) -> DataFrame:
     """Cleanse raw vehicles, telemetry and claims into stored silver tables; rows in and out."""
     veh, tel, claims = raw_tables(spark, tables_dir)
-    return refresh_silver(spark, veh, tel, claims, silver_paths(spark), as_of)
+    return refresh_silver(spark, veh, tel, claims, silver_paths(spark, tables_dir), as_of)
 
 
 WARRANTY_SILVER_REFRESH_SQL = f"""WITH {_SILVER_SQL}
@@ -270,21 +276,17 @@ UNION ALL SELECT 'claims', CAST((SELECT count(*) FROM claims) AS BIGINT), CAST((
 def _model_frame(spark, tables_dir):
     frame = training_frame(spark, tables_dir)
     split = W.train_test_split(frame, 0.2, 42)
-    from opsight.session import work_path
-    from opsight.sources.tables import write_table
-    path = work_path(spark, "warranty", "split_frame")
+    path = data_path(spark, tables_dir, "warranty", "split_frame")
     write_table(W.with_features(split, W.supplier_levels(frame)), path)
     return spark.read.parquet(path)
 
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the 100-tree failure classifier on the 80% split and predict the 20% hold-out."""
-    from opsight.operators import failure_model as FM
-    from opsight.session import work_path
     data = _model_frame(spark, tables_dir)
     train = FM.complete_rows(data.filter(F.col("split") == "train"))
     model = FM.train(train)
-    model.write().overwrite().save(work_path(spark, "warranty", "rf_model"))
+    model.write().overwrite().save(data_path(spark, tables_dir, "warranty", "rf_model"))
     test = FM.complete_rows(data.filter(F.col("split") == "test"))
     scored = FM.score(model, test, "probability")
     return scored.select("vin", "snapshot_timestamp", "has_failed",
@@ -293,48 +295,37 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warranty_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on 80%, report on the hold-out, score every reading, store predictions."""
-    import logging
-    from opsight.operators import failure_model as FM
-    from opsight.operators import metrics as M
-    from opsight.session import work_path
-    from opsight.sources.tables import write_table
-    log = logging.getLogger("opsight.warranty")
     data = _model_frame(spark, tables_dir)
     model = FM.train(FM.complete_rows(data.filter(F.col("split") == "train")))
-    model.write().overwrite().save(work_path(spark, "warranty", "rf_model"))
+    model.write().overwrite().save(data_path(spark, tables_dir, "warranty", "rf_model"))
     test = FM.score(model, FM.complete_rows(data.filter(F.col("split") == "test")), "failure_probability")
     report = M.classification_report(test.withColumn("pred", (F.col("failure_probability") >= 0.5).cast("int")), "has_failed", "pred")
-    write_table(report, work_path(spark, "warranty", "holdout_report"))
+    write_table(report, data_path(spark, tables_dir, "warranty", "holdout_report"))
     scored = FM.score(model, data, "failure_probability").select("vin", "snapshot_timestamp", "failure_probability", "has_failed")
-    path = work_path(spark, "warranty", "prediction_results")
+    path = data_path(spark, tables_dir, "warranty", "prediction_results")
     write_table(scored, path)
     stored = spark.read.parquet(path)
     high = stored.filter((F.col("failure_probability") > W.HIGH_RISK) & (F.col("has_failed") == 0)).count()
     log.info("hold-out report: %s; high-risk readings: %d",
-             [r.asDict() for r in spark.read.parquet(work_path(spark, "warranty", "holdout_report")).collect()], high)
+             [r.asDict() for r in spark.read.parquet(data_path(spark, tables_dir, "warranty", "holdout_report")).collect()], high)
     return stored
 
 
 def inject_defects(spark: SparkSession, tables_dir: str, seed: int = 42, as_of: str = "2025-01-01 00:00:00",
                    weak_supplier: str = "Gamma_Tech", share: float = 0.30) -> DataFrame:
     """One synthetic reading per silver vehicle, with planted defects for the weak supplier."""
-    from opsight.operators import fleet
     return fleet.inject_defects(silver_vehicles(spark, tables_dir), seed, as_of, weak_supplier, share)
 
 
 def derive_claims(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Synthetic claims from 80% of the low-fuel-pressure silver readings."""
-    from opsight.operators import fleet
     return fleet.derive_claims(silver_telemetry(spark, tables_dir), seed)
 
 
 def generate_fleet_dataset(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Generate vehicles (one per landed VIN), readings and claims, and write them as raw CSV."""
-    from opsight.operators import fleet
-    from opsight.session import work_path
-    from opsight.sources.tables import write_csv
     vehicles = fleet.generate_vehicles(read_table(spark, tables_dir, "vehicles"), seed)
-    root = work_path(spark, "fleet", "raw")
+    root = data_path(spark, tables_dir, "fleet", "raw")
     write_csv(vehicles, f"{root}/vehicles")
     readings = fleet.inject_defects(spark.read.option("header", True).schema(
         "vin string, production_date date, assembly_plant string, fuel_pump_supplier string, engine_series string, model_year int")

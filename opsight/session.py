@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -66,6 +67,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "opsight", *parts])
 
 
+def data_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A stable location for outputs derived from one input folder.
+
+    Stored models, scores and tables are keyed by a digest of the input folder, so a model
+    fitted on one set of tables is never reused for another.
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "by_source", digest, *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused location below the shared root (one per run)."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
