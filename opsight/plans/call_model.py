@@ -201,3 +201,8 @@ def model_top_anomalies_per_agent(spark: SparkSession, tables_dir: str, k: int =
 def model_agent_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest-predicted and true anomalies per month and agent, with prediction-label matches."""
     return R.month_summary(_model_base(spark, tables_dir), "agent_id", with_match=True)
+
+
+def model_calltype_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest-predicted and true anomalies per month and call type."""
+    return R.month_summary(_model_base(spark, tables_dir), "call_type")
