@@ -91,3 +91,17 @@ def update_where(df: DataFrame, assignments: dict, condition=None) -> DataFrame:
     if condition is None:
         return df.withColumns(assignments)
     return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
+def land_files(spark: SparkSession, source: str, schema: T.StructType, out: str, fmt: str = "json", **options) -> DataFrame:
+    """Land a batch of raw JSON or CSV files as bronze Parquet, keeping each record's file.
+
+    Values are kept exactly as read with the declared schema; ``source_file`` names the file
+    a record came from. The bronze folder is appended to, so earlier batches stay.
+    """
+    reader = spark.read.schema(schema).options(**options)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    raw = reader.format(fmt).load(source)
+    raw.select("*", F.col("_metadata.file_path").alias("source_file")).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
