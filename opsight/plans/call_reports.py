@@ -224,6 +224,7 @@ def label_share(calls_with_split: DataFrame) -> DataFrame:
 
 
 def label_share_per_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and percent of each anomaly label within each dataset split."""
     calls = C.with_split(C.distinct_calls(_calls(spark, tables_dir), ["call_start_ts", "is_anomaly"]))
     return label_share(calls)
 

@@ -37,6 +37,7 @@ def start_scoring(spark: SparkSession, source: str, model: IsolationForestModel,
 
 
 def incremental_call_scoring(spark: SparkSession, tables_dir: str, schedule: str | None = None) -> DataFrame:
+    """Score newly landed calls with the saved forest, each call once; returns the scored table."""
     from opsight.plans.call_model import saved_model
     model = saved_model(spark, tables_dir)
     root = job_root(spark, "call_scoring", tables_dir)

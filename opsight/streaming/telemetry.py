@@ -37,6 +37,7 @@ def land_bronze(spark: SparkSession, source: str, out: str, checkpoint: str, sch
 
 
 def telemetry_bronze_landing(spark: SparkSession, tables_dir: str, schedule: str | None = None) -> DataFrame:
+    """Land arriving telemetry files into the bronze table, each record once; returns the table."""
     root = job_root(spark, "telemetry_bronze", tables_dir)
     await_query(land_bronze(spark, source_path(tables_dir, "telemetry"), f"{root}/bronze", f"{root}/checkpoint", schedule), schedule)
     return read_output(spark, f"{root}/bronze", BRONZE_SCHEMA)
@@ -51,6 +52,7 @@ def vibration_alert_rows(readings: DataFrame) -> DataFrame:
 
 
 def vibration_alerts(spark: SparkSession, tables_dir: str, schedule: str | None = None) -> DataFrame:
+    """Append a High alert for every live reading above 4.5 g with code P0325; returns the alerts."""
     root = job_root(spark, "vibration_alerts", tables_dir)
     stream = spark.readStream.schema(schemas.TELEMETRY).parquet(source_path(tables_dir, "telemetry"))
     await_query(_file_sink(vibration_alert_rows(stream), f"{root}/alerts", f"{root}/checkpoint", schedule), schedule)
@@ -87,6 +89,7 @@ def risk_alert_stream(scores: DataFrame) -> DataFrame:
 
 
 def risk_crossing_alerts(spark: SparkSession, tables_dir: str, schedule: str | None = None) -> DataFrame:
+    """One message per vehicle each time its accepted score moves above 0.8; returns the alerts."""
     root = job_root(spark, "risk_alerts", tables_dir)
     stream = spark.readStream.schema(schemas.RISK_SCORES).parquet(source_path(tables_dir, "risk_scores"))
     await_query(_file_sink(risk_alert_stream(stream), f"{root}/alerts", f"{root}/checkpoint", schedule), schedule)
