@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.textmodels import local_backend
+from opsight.functions.textmodels import LocalTextBackend, local_backend
 from opsight.operators import changelog as CL
 from opsight.operators import text as TX
 from opsight.operators.vectors import nearest, pair_distances
@@ -73,7 +73,6 @@ def build_knowledge_base(spark: SparkSession, tables_dir: str, factory=local_bac
 
 def embed_text(spark: SparkSession, tables_dir: str, model_name: str = "local-rules-v1") -> DataFrame:
     """One embedding per distinct non-null comment text."""
-    from opsight.functions.textmodels import LocalTextBackend
     factory = lambda: LocalTextBackend(model_name)
     texts = _log(spark, tables_dir).select(F.col("o_comment").alias("text")).where(F.col("text").isNotNull()).distinct()
     return texts.select("text", TX.embed(F.col("text"), EMBED_DIM, factory).alias("vector"),
@@ -164,8 +163,14 @@ def _store(spark, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
 
 
 def complete_prompt(spark: SparkSession, tables_dir: str, instruction: str = COMPLETE_INSTRUCTION,
-                    factory=local_backend) -> DataFrame:
-    """A model completion of a fixed instruction plus each current order's comment."""
+                    model_name: str = "local-rules-v1", factory=None) -> DataFrame:
+    """A model completion of a fixed instruction plus each current order's comment.
+
+    ``model_name`` names the model of the default backend; a ``factory`` plugs in another
+    backend, whose own name is then recorded.
+    """
+    if factory is None:
+        factory = lambda: LocalTextBackend(model_name)
     orders = current_orders(spark, tables_dir)
     prompt = F.when(F.col("o_comment").isNotNull(), F.concat(F.lit(instruction), F.col("o_comment")))
     out = TX.with_text_result(orders.withColumn("r", TX.complete(prompt, factory)), "r", "completion")

@@ -89,3 +89,12 @@ def test_embeddings_are_fixed_width_and_repeatable(spark, odd_dir):
     assert emb.filter(F.size("vector") != 768).count() == 0
     again = Q.embed_text(spark, odd_dir).withColumnRenamed("vector", "v2")
     assert emb.join(again, "text").filter(F.col("vector") != F.col("v2")).count() == 0
+
+
+def test_completions_record_the_model(spark, odd_dir):
+    out = Q.complete_prompt(spark, odd_dir, model_name="local-rules-v2")
+    assert {r[0] for r in out.select("model_name").distinct().collect()} == {"local-rules-v2"}
+    orders = Q.current_orders(spark, odd_dir)
+    assert out.count() == orders.count()
+    nulls = orders.filter("o_comment is null").count()
+    assert out.filter("completion is null and error is null").count() == nulls
