@@ -64,7 +64,7 @@ def test_month_payload_order(spark, odd_dir):
         assert all(abs(e["pred_anomaly_rate"] - r[3]) < 1e-12 and e["total_calls"] == r[2] for e, r in zip(arr, rows))
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     from opsight.operators import metrics as M
     from opsight.operators import reports as R
     df = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9)], "y int, s double")
