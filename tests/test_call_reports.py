@@ -88,3 +88,15 @@ def test_top_k_ties_and_unflagged(spark):
         base = base.withColumn(c, F.lit(None).cast("string"))
     out = R.top_anomalies(base, "agent_id").orderBy("rn").collect()
     assert [r.call_id for r in out] == list(range(10)) and [r.rn for r in out] == list(range(1, 11))
+
+
+def test_auc_matches_mllib_on_ties(spark):
+    import random
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from opsight.operators import metrics as M
+    rnd = random.Random(11)
+    rows = [(float(rnd.random() < 0.3), float(rnd.randint(0, 40)) / 10) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "label double, score double").repartition(6)
+    ours = M.roc_auc(df.withColumn("y", F.col("label").cast("int")), "y", "score", ranges=5).first().auc
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0).evaluate(df)
+    assert abs(ours - mllib) < 1e-12
