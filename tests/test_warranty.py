@@ -96,3 +96,33 @@ def test_crossings_across_time_ranges_match_a_single_window(spark):
     want = sorted(tuple(r) for r in s.filter("failure_probability > 0.8 and (prev is null or prev <= 0.8)").select(
         "vin", "scored_at", "failure_probability", "prev").collect())
     assert got == want and len(want) > 5
+
+
+def test_silver_and_join_edge_cases(spark):
+    from opsight.sources import schemas
+    veh = spark.createDataFrame([("V1", "2023-01-05", "DTP", "S_a", "E1", 2024, 1),
+                                 ("V1", "2023-01-05 00:00:00", "dtp", "S_a", "E1", 2024, 2),
+                                 ("V2", "2023-13-01", "KCAP", None, "E2", 2023, 3)], schemas.VEHICLES)
+    sv = {r.vin: r for r in W.silver_vehicles(veh).collect()}
+    assert len(sv) == 2 and sv["V1"].assembly_plant == "DTP" and str(sv["V1"].production_date) == "2023-01-05"
+    assert sv["V2"].production_date is None
+    claims = spark.createDataFrame([("c1", "V1", "2025-01-01 00:00:00", "d", 1.0, 1.0), ("c2", "V1", "2025-01-01 00:00:01", "d", 1.0, 1.0),
+                                    ("c3", "V1", None, "d", 1.0, 1.0), ("c4", "V1", "2024-10-01 08:00:00", "d", 2.0, 1.0),
+                                    ("c5", "V1", "2024-10-02 08:00:00", "d", 3.0, 1.0), ("c6", "V2", "2024-09-01 08:00:00", "d", 4.0, 1.0)],
+                                   schemas.CLAIMS)
+    sc = W.silver_claims(claims)
+    assert sorted(r.claim_id for r in sc.collect()) == ["c1", "c4", "c5", "c6"]
+    tel = spark.createDataFrame([("V1", 1.0, 1.0, 1.0, "[]", "2024-10-01 08:00:00"),   # same time as claim c4
+                                 ("V2", 1.0, 1.0, 1.0, "[]", "2024-09-01T08:00:00"),   # same time as claim c6
+                                 ("V9", 1.0, 1.0, 1.0, "[]", "2024-09-01 08:00:00")],  # unknown vehicle
+                                schemas.TELEMETRY)
+    st = W.silver_telemetry(tel)
+    silver_veh = W.silver_vehicles(veh)
+    gold = W.gold_vehicle_360(st, silver_veh, sc).collect()
+    v1 = sorted((r.has_failed, r.repair_cost) for r in gold if r.vin == "V1")
+    assert v1 == [(1, 1.0), (1, 3.0)]  # c5 and c1 are strictly later; c4 at the same time is not
+    assert [(r.has_failed, r.repair_cost) for r in gold if r.vin == "V2"] == [(0, None)]
+    assert {r.vin for r in gold} == {"V1", "V2"}
+    frame = {r.vin: r for r in W.training_frame(st, silver_veh, sc).collect()}
+    assert frame["V2"].has_failed == 1 and frame["V9"].has_failed == 0 and frame["V9"].fuel_pump_supplier is None
+    assert sorted((r.vin, r.has_failed) for r in W.ever_failed(st, sc).collect()) == [("V1", 1), ("V2", 1), ("V9", 0)]
