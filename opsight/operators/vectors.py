@@ -1,48 +1,108 @@
 """Exact Euclidean distances and k-nearest search between a question set and a corpus.
 
-The question side is broadcast only after its row count is checked against
-``max_broadcast``; a larger question set is processed in hash chunks of about that size,
-each broadcast in turn, so no question set is ever broadcast whole beyond the bound. For
-search, the per-question rank filter is a literal, so Spark keeps at most k candidates
-per question in each task before the shuffle.
+The question set is small by design; its row count is checked against ``max_broadcast``
+before it is broadcast, and a larger set is processed in hash chunks of about that size.
+Each corpus partition is then mapped with ``mapInPandas``: distances to every question
+are computed for a whole Arrow batch with numpy (in double precision), and for search
+only the k best rows per question leave the batch, so the final exact ranking shuffles
+at most k rows per question per batch, never the question x corpus pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from opsight.functions.vectors import l2_distance
+from pyspark.sql import types as T
 
 MAX_BROADCAST = 10_000
 
 
-def _chunks(questions: DataFrame, qkey: str, max_broadcast: int):
+def _question_chunks(questions: DataFrame, max_broadcast: int):
+    """Question rows (id, vector) in chunks whose sizes are checked before collection."""
     n = questions.count()
-    if n <= max_broadcast:
-        return [questions]
-    parts = math.ceil(n / max_broadcast)
-    return [questions.filter(F.pmod(F.xxhash64(qkey), F.lit(parts)) == i) for i in range(parts)]
+    parts = max(1, math.ceil(n / max_broadcast))
+    for i in range(parts):
+        part = questions if parts == 1 else questions.filter(F.pmod(F.xxhash64("question_id"), F.lit(parts)) == i)
+        rows = part.collect()
+        if len(rows) > 2 * max_broadcast:
+            raise ValueError("question chunk exceeds its size bound")
+        yield [(r[0], None if r[1] is None else np.asarray(r[1], dtype=np.float64)) for r in rows]
+
+
+def _mapper(bc, ckey: str, cvec: str, carry: list[str], k: int | None):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        questions = bc.value
+        for pdf in batches:
+            keys = pdf[ckey].to_numpy()
+            vecs = pdf[cvec].to_numpy()
+            width = np.array([-1 if v is None else len(v) for v in vecs])
+            parts = []
+            for w in np.unique(width[width >= 0]):
+                rows = np.flatnonzero(width == w)
+                C = np.array([np.asarray(vecs[i], dtype=np.float64) for i in rows]).reshape(len(rows), int(w))
+                for qid, q in questions:
+                    if q is None or len(q) != w:
+                        d = np.full(len(rows), np.nan)
+                    else:
+                        d = np.sqrt(((C - q) ** 2).sum(axis=1))
+                    sel = rows
+                    if k is not None:
+                        ok = ~np.isnan(d)
+                        order = np.lexsort((keys[rows][ok], d[ok]))[:k]
+                        sel, d = rows[ok][order], d[ok][order]
+                    parts.append(pd.DataFrame({"question_id": qid, ckey: keys[sel], "distance": d,
+                                               **{c: pdf[c].to_numpy()[sel] for c in carry}}))
+            if k is None:
+                # rows whose vector is null still pair with every question, at a null distance
+                nulls = np.flatnonzero(width < 0)
+                for qid, _ in questions:
+                    if nulls.size:
+                        parts.append(pd.DataFrame({"question_id": qid, ckey: keys[nulls], "distance": np.nan,
+                                                   **{c: pdf[c].to_numpy()[nulls] for c in carry}}))
+            if parts:
+                out = pd.concat(parts, ignore_index=True)
+                out["distance"] = out["distance"].astype(float)
+                yield out
+    return run
+
+
+def _scan(questions: DataFrame, corpus: DataFrame, qkey: str, qvec: str, ckey: str, cvec: str,
+          carry: list[str], k: int | None, max_broadcast: int) -> DataFrame:
+    spark = corpus.sparkSession
+    q = questions.select(F.col(qkey).alias("question_id"), F.col(qvec).alias("qv"))
+    fields = [T.StructField("question_id", questions.schema[qkey].dataType), corpus.schema[ckey],
+              T.StructField("distance", T.DoubleType())] + [corpus.schema[c] for c in carry]
+    schema = T.StructType(fields)
+    src = corpus.select(ckey, cvec, *carry)
+    out = None
+    for chunk in _question_chunks(q, max_broadcast):
+        if not chunk:
+            continue
+        bc = spark.sparkContext.broadcast(chunk)
+        part = src.mapInPandas(_mapper(bc, ckey, cvec, carry, k), schema)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        out = spark.createDataFrame([], schema)
+    # NaN marks a missing distance inside the mapper; expose it as null
+    return out.withColumn("distance", F.when(~F.isnan("distance"), F.col("distance")))
 
 
 def pair_distances(questions: DataFrame, corpus: DataFrame, qkey: str, qvec: str, ckey: str, cvec: str,
                    max_broadcast: int = MAX_BROADCAST) -> DataFrame:
-    """(question, corpus row, distance) for every pair; null distance for null or mismatched vectors."""
-    q = questions.select(F.col(qkey).alias("question_id"), F.col(qvec).alias("__qv"))
-    out = None
-    for part in _chunks(q, "question_id", max_broadcast):
-        joined = corpus.join(F.broadcast(part), how="cross")
-        d = joined.select("question_id", F.col(ckey).alias(ckey), l2_distance("__qv", cvec).alias("distance"),
-                          *[c for c in corpus.columns if c not in (ckey, cvec)])
-        out = d if out is None else out.unionByName(d)
-    return out
+    """(question, corpus row, distance) for every pair; null for null or mismatched vectors."""
+    carry = [c for c in corpus.columns if c not in (ckey, cvec)]
+    return _scan(questions, corpus, qkey, qvec, ckey, cvec, carry, None, max_broadcast)
 
 
 def nearest(questions: DataFrame, corpus: DataFrame, k: int, qkey: str, qvec: str, ckey: str, cvec: str,
             max_broadcast: int = MAX_BROADCAST) -> DataFrame:
     """Per question, the k corpus rows with the smallest distance (ties by smaller key), ranked."""
-    d = pair_distances(questions, corpus, qkey, qvec, ckey, cvec, max_broadcast).filter(F.col("distance").isNotNull())
+    carry = [c for c in corpus.columns if c not in (ckey, cvec)]
+    local = _scan(questions, corpus, qkey, qvec, ckey, cvec, carry, k, max_broadcast).filter(F.col("distance").isNotNull())
     w = Window.partitionBy("question_id").orderBy(F.col("distance"), F.col(ckey))
-    return d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

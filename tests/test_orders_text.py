@@ -98,3 +98,24 @@ def test_completions_record_the_model(spark, odd_dir):
     assert out.count() == orders.count()
     nulls = orders.filter("o_comment is null").count()
     assert out.filter("completion is null and error is null").count() == nulls
+
+
+def test_nearest_matches_brute_force(spark):
+    import math
+    import random
+    from opsight.operators.vectors import nearest, pair_distances
+    rnd = random.Random(2)
+    corpus = [(i, [float(rnd.randint(0, 3)) for _ in range(3)], i % 4) for i in range(300)]
+    corpus += [(300, None, 0), (301, [1.0, 2.0], 1)]  # a null vector and a shorter one
+    qs = [(0, [1.0, 1.0, 1.0]), (1, [0.0, 3.0, 2.0]), (2, None), (3, [1.0, 2.0])]
+    c = spark.createDataFrame(corpus, "vec_id long, embedding array<float>, label int").repartition(4)
+    q = spark.createDataFrame(qs, "vec_id long, embedding array<float>")
+    got = {(r.question_id, r.rank): (r.vec_id, r.distance) for r in nearest(q, c, 5, "vec_id", "embedding", "vec_id", "embedding").collect()}
+    for qid, qv in qs:
+        cands = sorted((math.dist(qv, v), cid) for cid, v, _ in corpus if qv is not None and v is not None and len(v) == len(qv))
+        for rank, (d, cid) in enumerate(cands[:5], start=1):
+            assert got[(qid, rank)][0] == cid and abs(got[(qid, rank)][1] - d) < 1e-12
+        assert not any(key[0] == qid and key[1] > len(cands[:5]) for key in got)
+    pairs = pair_distances(q, c, "vec_id", "embedding", "vec_id", "embedding")
+    assert pairs.count() == len(qs) * len(corpus)
+    assert pairs.filter("question_id = 2 and distance is not null").count() == 0
