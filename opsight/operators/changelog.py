@@ -15,7 +15,8 @@ STATE_COLUMNS = ["o_orderkey", "o_comment", "last_change_id", "changed_at", "is_
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(["change_id"])
+    """One row per change; redelivered copies are identical, so a hash-aggregated distinct suffices."""
+    return log.distinct()
 
 
 def is_new_insert():
