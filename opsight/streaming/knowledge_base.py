@@ -102,3 +102,7 @@ def new_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
          .trigger(availableNow=True).start(f"{root}/out"))
     q.awaitTermination()
     return read_output(spark, f"{root}/out", "change_id bigint, o_orderkey bigint, o_comment string, changed_at timestamp_ntz")
+
+
+NEW_INSERTS_SQL = """SELECT DISTINCT change_id, o_orderkey, o_comment, changed_at FROM order_changes
+WHERE action = 'INSERT' AND is_update = false"""

@@ -94,3 +94,13 @@ def risk_crossing_alerts(spark: SparkSession, tables_dir: str, schedule: str | N
     stream = spark.readStream.schema(schemas.RISK_SCORES).parquet(source_path(tables_dir, "risk_scores"))
     await_query(_file_sink(risk_alert_stream(stream), f"{root}/alerts", f"{root}/checkpoint", schedule), schedule)
     return read_output(spark, f"{root}/alerts", RISK_ALERT_SCHEMA)
+
+
+def _vibration_alerts_sql() -> str:
+    from opsight.plans.warranty import _SILVER_SQL
+    return f"""WITH {_SILVER_SQL}
+SELECT vin, snapshot_timestamp, active_dtcs AS codes, vibration_x_g, 'High' AS priority FROM st
+WHERE vibration_x_g > 4.5 AND list_contains(active_dtcs, 'P0325')"""
+
+
+VIBRATION_ALERTS_SQL = _vibration_alerts_sql()

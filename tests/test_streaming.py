@@ -90,3 +90,11 @@ def test_bronze_landing_keeps_every_record_once(spark):
     bronze = spark.read.parquet(root + "/bronze")
     assert sorted(tuple(r)[:6] for r in bronze.drop("source_file").collect()) == sorted(rows, key=lambda r: r[0])
     assert bronze.filter(F.col("source_file").contains("/src/a/")).count() == 2
+
+
+def test_streams_over_a_table_file_match_reference_sql(spark, odd_dir):
+    from opsight.streaming.knowledge_base import NEW_INSERTS_SQL, new_inserts
+    from opsight.streaming.telemetry import VIBRATION_ALERTS_SQL, vibration_alerts
+    from tests.conftest import assert_same
+    assert_same(new_inserts(spark, odd_dir), odd_dir, NEW_INSERTS_SQL)
+    assert_same(vibration_alerts(spark, odd_dir), odd_dir, VIBRATION_ALERTS_SQL)
