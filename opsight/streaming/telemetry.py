@@ -67,7 +67,8 @@ def _crossings(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     """Per VIN: accept scores newer than the held one; alert when one moves above the limit."""
     (vin,) = key
     held_ts, held_p = (state.get if state.exists else (None, None))
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["written_at", "scored_at"], kind="mergesort")
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(
+        ["written_at", "scored_at", "failure_probability"], kind="mergesort")
     out = []
     for ts, p in zip(rows["scored_at"], rows["failure_probability"]):
         if held_ts is not None and ts <= held_ts:
@@ -104,3 +105,18 @@ WHERE vibration_x_g > 4.5 AND list_contains(active_dtcs, 'P0325')"""
 
 
 VIBRATION_ALERTS_SQL = _vibration_alerts_sql()
+
+
+# In arrival order a score is accepted exactly when its time is later than every earlier
+# score's time for that vehicle, so the stateful job has this batch equivalent.
+RISK_CROSSING_ALERTS_SQL = """WITH s AS (
+  SELECT vin, scored_at, failure_probability,
+         row_number() OVER (PARTITION BY vin ORDER BY written_at, scored_at, failure_probability) AS seq
+  FROM risk_scores WHERE failure_probability IS NOT NULL),
+m AS (SELECT *, max(scored_at) OVER (PARTITION BY vin ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+      FROM s),
+a AS (SELECT *, lag(failure_probability) OVER (PARTITION BY vin ORDER BY seq) AS held_p
+      FROM m WHERE held IS NULL OR scored_at > held)
+SELECT vin, scored_at, failure_probability,
+  'Vehicle ' || vin || ' has crossed the 80% risk threshold. Schedule proactive pump replacement.' AS message
+FROM a WHERE failure_probability > 0.8 AND (held_p IS NULL OR held_p <= 0.8)"""

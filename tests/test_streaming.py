@@ -98,3 +98,5 @@ def test_streams_over_a_table_file_match_reference_sql(spark, odd_dir):
     from tests.conftest import assert_same
     assert_same(new_inserts(spark, odd_dir), odd_dir, NEW_INSERTS_SQL)
     assert_same(vibration_alerts(spark, odd_dir), odd_dir, VIBRATION_ALERTS_SQL)
+    from opsight.streaming.telemetry import RISK_CROSSING_ALERTS_SQL, risk_crossing_alerts
+    assert_same(risk_crossing_alerts(spark, odd_dir), odd_dir, RISK_CROSSING_ALERTS_SQL)
