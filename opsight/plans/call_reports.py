@@ -184,6 +184,21 @@ def cap_label_share(spark: SparkSession, tables_dir: str, rate: float = 0.10, se
     return cap_labels(calls, rate, seed).select("call_id", "is_anomaly", "anomaly_reason", "handle_time_sec")
 
 
+def _duck_cap(extra: str) -> str:
+    h = duck_hash32("call_id", "label_cap")
+    return f"""WITH {_DISTINCT},
+t AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_anomaly = 1) AS m FROM c),
+r AS (SELECT call_id, row_number() OVER (ORDER BY h, call_id) AS rk FROM (SELECT call_id, {h} AS h FROM c WHERE is_anomaly = 1)),
+x AS (SELECT c.*, (c.is_anomaly = 1 AND t.m > t.n // 10 AND r.rk > t.n // 10) AS relabel
+      FROM c CROSS JOIN t LEFT JOIN r ON c.call_id = r.call_id)
+SELECT call_id, CASE WHEN relabel THEN 0 ELSE is_anomaly END AS is_anomaly,
+       CASE WHEN relabel THEN 'Normal' ELSE anomaly_reason END AS anomaly_reason, {extra} FROM x"""
+
+
+CAP_LABEL_SHARE_SQL = _duck_cap("handle_time_sec")
+CALL_LABEL_PREPARATION_SQL = _duck_cap(_SPLIT + " AS dataset_split")
+
+
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of calls per dataset split."""
     calls = C.with_split(C.distinct_calls(_calls(spark, tables_dir), ["call_start_ts"]))

@@ -16,6 +16,7 @@ CASES = [
     (Q.call_outcomes, Q.CALL_OUTCOMES_SQL),
     (Q.call_features, Q.CALL_FEATURES_SQL),
     (Q.split_counts, Q.SPLIT_COUNTS_SQL),
+    (Q.cap_label_share, Q.CAP_LABEL_SHARE_SQL),
     (Q.label_distribution, Q.LABEL_DISTRIBUTION_SQL),
     (Q.label_share_per_split, Q.LABEL_SHARE_PER_SPLIT_SQL),
     (Q.anomaly_base, Q.ANOMALY_BASE_SQL),
