@@ -188,8 +188,18 @@ def standin_score(handle_col: str = "handle_time_sec") -> Column:
     return (F.col(handle_col) - F.lit(1700)) / F.lit(1000)
 
 
+SCORE_UNITS_PER_ONE = 100_000  # the stand-in score is a fixed-point decimal with 5 places
+
+
 def with_standin_score(df: DataFrame) -> DataFrame:
-    return df.withColumns({"anomaly_score": standin_score()}).withColumn(
+    """Add the stand-in score, its 0/1 flag, and the score as a whole number of 1e-5 units.
+
+    Handle times are whole hundredths of a second, so the score is an exact 5-place
+    decimal; ``anomaly_score_units`` lets means be computed exactly (an integer sum and one
+    division) instead of depending on the order in which doubles are added.
+    """
+    units = F.round((F.col("handle_time_sec") - F.lit(1700)) * F.lit(100)).cast("bigint")
+    return df.withColumns({"anomaly_score": standin_score(), "anomaly_score_units": units}).withColumn(
         "pred_is_anomaly", F.when(F.col("anomaly_score") > 0, 1).otherwise(0))
 
 

@@ -69,7 +69,15 @@ def top_anomalies(base: DataFrame, group_col: str, k: int = 10) -> DataFrame:
     return ranked.select(*TOP_COLUMNS)
 
 
-def _summary_aggs(with_match: bool):
+def mean_score(base: DataFrame):
+    """Mean anomaly score; exact for fixed-point scores that carry ``anomaly_score_units``."""
+    if "anomaly_score_units" in base.columns:
+        return F.sum("anomaly_score_units").cast("double") / (
+            F.count(F.lit(1)).cast("double") * F.lit(float(C.SCORE_UNITS_PER_ONE)))
+    return F.avg("anomaly_score")
+
+
+def _summary_aggs(with_match: bool, mean):
     total = F.count(F.lit(1))
     pred = F.sum("pred_is_anomaly").cast("bigint")
     true = F.sum("true_label_is_anomaly").cast("bigint")
@@ -77,7 +85,7 @@ def _summary_aggs(with_match: bool):
         total.alias("total_calls"),
         pred.alias("pred_anomaly_count"),
         (pred / total).alias("pred_anomaly_rate"),
-        F.avg("anomaly_score").alias("avg_anomaly_score"),
+        mean.alias("avg_anomaly_score"),
         F.max("anomaly_score").alias("max_anomaly_score"),
         true.alias("true_anomaly_count"),
         (true / total).alias("true_anomaly_rate"),
@@ -89,7 +97,7 @@ def _summary_aggs(with_match: bool):
 
 def month_summary(base: DataFrame, group_col: str, with_match: bool = False) -> DataFrame:
     """Predicted and true anomaly counts and rates per (year_month, group_col)."""
-    return base.groupBy("year_month", group_col).agg(*_summary_aggs(with_match))
+    return base.groupBy("year_month", group_col).agg(*_summary_aggs(with_match, mean_score(base)))
 
 
 def monthly_overview(base: DataFrame) -> DataFrame:

@@ -312,7 +312,8 @@ def _duck_summary(group: str, match: bool) -> str:
     extra = ", CAST(count(*) FILTER (WHERE pred_is_anomaly = true_label_is_anomaly) AS BIGINT) AS match_count" if match else ""
     return f"""WITH {_BASE}
 SELECT year_month, {group}, CAST(count(*) AS BIGINT) AS total_calls, CAST(sum(pred_is_anomaly) AS BIGINT) AS pred_anomaly_count,
-  sum(pred_is_anomaly) / count(*) AS pred_anomaly_rate, avg(anomaly_score) AS avg_anomaly_score,
+  sum(pred_is_anomaly) / count(*) AS pred_anomaly_rate,
+  CAST(sum(CAST(round((handle_time_sec - 1700) * 100) AS BIGINT)) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * 100000) AS avg_anomaly_score,
   max(anomaly_score) AS max_anomaly_score, CAST(sum(true_label_is_anomaly) AS BIGINT) AS true_anomaly_count,
   sum(true_label_is_anomaly) / count(*) AS true_anomaly_rate{extra}
 FROM b GROUP BY year_month, {group}"""
