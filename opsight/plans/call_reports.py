@@ -443,3 +443,13 @@ def train_score_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = C.with_standin_score(C.split_calls(_calls(spark, tables_dir), "TRAIN", ["call_type", "handle_time_sec"]))
     q = M.score_quantile(train, "anomaly_score", 0.90, "call_type")
     return q.select("call_type", "threshold", F.col("rows").alias("train_calls"))
+
+
+def latest_call_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per explained call with its most recent stored explanation, for review screens."""
+    return R.latest_explanations(read_table(spark, tables_dir, "explanations"))
+
+
+LATEST_CALL_EXPLANATIONS_SQL = """SELECT call_id, explanation_ts, model_name, anomaly_explanation
+FROM (SELECT DISTINCT * FROM explanations)
+QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY explanation_ts DESC) = 1"""

@@ -29,6 +29,7 @@ CASES = [
     (Q.agent_month_matrix, Q.AGENT_MONTH_MATRIX_SQL),
     (Q.calltype_channel_summary, Q.CALLTYPE_CHANNEL_SUMMARY_SQL),
     (Q.anomaly_with_explanation, Q.ANOMALY_WITH_EXPLANATION_SQL),
+    (Q.latest_call_explanations, Q.LATEST_CALL_EXPLANATIONS_SQL),
     (Q.classification_report, Q.CLASSIFICATION_REPORT_SQL),
     (Q.roc_auc, Q.ROC_AUC_SQL),
 ]
