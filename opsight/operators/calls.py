@@ -106,10 +106,11 @@ def with_split(df: DataFrame, train_end: str = TRAIN_END, test_end: str = TEST_E
 def with_outcomes(df: DataFrame, label_col: str = "is_anomaly") -> DataFrame:
     """is_resolved is 0 for abandoned or anomalous calls; is_escalated is 1 for escalated or anomalous."""
     ht, lab = F.col("call_handle_type"), F.col(label_col)
-    abandoned = F.coalesce(ht == "ABANDONED", F.lit(False)) | F.coalesce(lab == 1, F.lit(False))
-    escalated = F.coalesce(ht == "ESCALATED", F.lit(False)) | F.coalesce(lab == 1, F.lit(False))
+    anomalous = F.coalesce(lab == 1, F.lit(False))
+    unresolved = F.coalesce(ht == "ABANDONED", F.lit(False)) | anomalous
+    escalated = F.coalesce(ht == "ESCALATED", F.lit(False)) | anomalous
     return df.withColumns({
-        "is_resolved": F.when(abandoned, 0).otherwise(1),
+        "is_resolved": F.when(unresolved, 0).otherwise(1),
         "is_escalated": F.when(escalated, 1).otherwise(0),
     })
 
