@@ -9,6 +9,7 @@ without the trained classifier use the stand-in risk
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from opsight.operators import metrics as M
 from opsight.operators import warranty as W
 from opsight.session import data_path
 from opsight.sources import schemas
-from opsight.sources.tables import read_optional, read_table, table_path, write_csv, write_table
+from opsight.sources.tables import append_table, read_optional, read_table, table_path, write_csv, write_table
 
 log = logging.getLogger("opsight.warranty")
 
@@ -339,3 +340,22 @@ def generate_fleet_dataset(spark: SparkSession, tables_dir: str, seed: int = 42)
     counts = [(t, spark.read.option("header", True).csv(f"{root}/{t}").count(), f"{root}/{t}")
               for t in ("vehicles", "telemetry", "claims")]
     return spark.createDataFrame(counts, "table_name string, rows bigint, path string")
+
+
+def fleet_risk_scores_history(spark: SparkSession, tables_dir: str, model_version: str = "rf-100") -> DataFrame:
+    """Append this run's per-vehicle failure probability to the risk-score history and return it.
+
+    Each run scores every reading with the random forest, keeps the highest probability per
+    vehicle and stamps it with the run time, in the layout of the risk-score table, so the
+    crossing detector can follow model output run after run.
+    """
+    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    scored = warranty_failure_model(spark, tables_dir)
+    per_vin = scored.filter(F.col("failure_probability").isNotNull()).groupBy("vin").agg(
+        F.max("failure_probability").alias("failure_probability"))
+    stamp = F.lit(run_time).cast("timestamp_ntz")
+    rows = per_vin.select("vin", stamp.alias("scored_at"), "failure_probability",
+                          F.lit(model_version).alias("model_version"), stamp.alias("written_at"))
+    path = data_path(spark, tables_dir, "warranty", "risk_score_history")
+    append_table(rows, path)
+    return spark.read.schema(schemas.RISK_SCORES).parquet(path)

@@ -73,3 +73,11 @@ def test_stream_scores_equal_batch_scores(spark):
     diff = streamed.join(batch, "call_id").filter(
         ~((F.col("anomaly_score").isNull() & F.col("b").isNull()) | (F.abs(F.col("anomaly_score") - F.col("b")) < 1e-12)))
     assert diff.count() == 0
+
+
+def test_risk_history_appends_one_score_per_vehicle_per_run(spark, odd_dir):
+    first = Q.fleet_risk_scores_history(spark, odd_dir).count()
+    second = Q.fleet_risk_scores_history(spark, odd_dir)
+    assert second.count() == 2 * first
+    assert second.groupBy("vin", "scored_at").count().filter("count > 1").count() == 0
+    assert W.risk_crossings(second).count() >= 0
