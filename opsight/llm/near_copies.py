@@ -153,40 +153,60 @@ def groups_by_band(texts: DataFrame) -> DataFrame:
     return banded.join(shared.select("key"), "key")
 
 
+def with_reach(groups: DataFrame) -> DataFrame:
+    """Add ``reach``, the total size of a text's groups: high for the text that others vary."""
+    sizes = groups.groupBy("key").agg(F.count("*").alias("size"))
+    return groups.join(groups.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("reach")), "node")
+
+
 def next_pairs(apart: DataFrame, finish_small: bool) -> tuple[DataFrame, DataFrame]:
     """Pairs to compare in groups whose members aren't linked yet, and what is left of the groups.
 
-    A group's members are compared with its ``top`` one, which then leaves the group. So the
+    A group's members are compared with its ``centres``, which then leave the group. So the
     work grows with the group's size, not its square. With ``finish_small``, groups of at most
     SMALL_GROUP members are compared in full.
     """
-    small = apart.where((F.col("size") <= SMALL_GROUP) & F.lit(finish_small)).select("key", "node", "part")
-    large = apart.where((F.col("size") > SMALL_GROUP) | F.lit(not finish_small))
-    with_top = large.where("part != top.part").select(F.least("top.node", "node").alias("a"),
-                                                      F.greatest("top.node", "node").alias("b"))
+    in_full = (F.col("size") <= SMALL_GROUP) & F.lit(finish_small)
+    small, large = apart.where(in_full).select("key", "node", "part"), apart.where(~in_full)
+    with_centres = large.select("node", F.explode("centres").alias("centre")).where("node != centre").select(
+        F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b"))
     others = small.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"))
     among_small = small.join(others, "key").where("node < b and part != part_b").select(F.col("node").alias("a"), "b")
-    return with_top.union(among_small).distinct(), large.where("node != top.node").select("key", "node")
+    return (with_centres.union(among_small).distinct(),
+            large.where(~F.array_contains("centres", F.col("node"))).select("key", "node", "reach"))
 
 
 def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
-    """node and part of all texts with a confirmed link; None if there are none."""
-    groups, links, parts = groups_by_band(texts), None, None
+    """node and part of all texts with a confirmed link; None if there are none.
+
+    Goes on, with other centres, until a round links nothing new. A text that is like none of
+    its groups' centres then has its links, if any, through words that the centres lack; these
+    put it in small groups, which are compared in full.
+    """
+    groups, links, parts, turn = cut_lineage(with_reach(cut_lineage(groups_by_band(texts)))), None, None, 0
     while True:
         members = (groups.withColumn("part", F.col("node")) if parts is None else
                    groups.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
-        spread = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("part").alias("low"),
-                                             F.max(F.struct("part", "node")).alias("top")).where("low < top.part"))
+        turned = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(2)]  # two more centres by chance
+        centres = F.array(F.max(F.struct("reach", "node"))["node"],
+                          *[F.min(F.col("node").bitwiseXOR(t)).bitwiseXOR(t) for t in turned])
+        spread = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
+                                             F.array_distinct(centres).alias("centres"))
+                  .where("low < high").drop("low", "high"))
         apart = cut_lineage(members.join(spread, "key"))
-        if apart.isEmpty():
-            return parts
-        pairs, groups = next_pairs(apart, finish_small=links is not None)
+        pairs, groups = next_pairs(apart, finish_small=turn > 0)
+        if parts is not None:
+            sides = [parts.select(F.col("node").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"]
+            pairs = (pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
+                     .where(~F.col("part_a").eqNullSafe(F.col("part_b")) | F.col("part_a").isNull()).select("a", "b"))
         pairs = cut_lineage(likely(pairs, texts, percent))
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         sets = cut_lineage(shingles_of(docs, texts.join(nodes, "node"), shingle_words))
-        found = confirmed(pairs, sets, percent)
-        links = cut_lineage(found if links is None else links.union(found))
-        parts = cut_lineage(connected(links))
+        found = cut_lineage(confirmed(pairs, sets, percent))
+        if found.isEmpty():
+            return parts
+        links = found if links is None else links.union(found)
+        parts, turn = cut_lineage(connected(links)), turn + 1
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
