@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table, if_small
-from opsight.session import cut_lineage
+from opsight.llm.tables import corpus_table, if_small, stored
 
 RADIUS = 24  # of 64 bits; similar windows at 0.8 differ in about 10, with a deviation of 3
 
@@ -64,7 +63,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5
     shingle has to occur as a whole; one without words, or a null text, has no hits. Repeated
     rows give one. Documents are read once for each shingle length, normally once.
     """
-    items = cut_lineage(
+    items = stored(
         benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
         .withColumn("hashes", shingle_hashes(F.col("words"), F.col("width")))
@@ -81,7 +80,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5
         # a window needs this many shingles of the item, its first one included
         needed = F.ceil(F.col("n_item") * percent / 100).cast("int")
         starts = F.filter("at", lambda p, i: F.get("at", i + needed - 1) < p + F.col("n_item"))
-        found = cut_lineage(anchors.select("text_key", "item", starts.alias("starts")).where(F.size("starts") > 0))
+        found = stored(anchors.select("text_key", "item", starts.alias("starts")).where(F.size("starts") > 0))
         windows = (texts.join(if_small(found), "text_key").join(if_small(own), "item")
                    .withColumn("all", shingle_hashes(F.col("words"), width))
                    .select("doc_id", "text_key", "item_id", "item", "n_item", "hashes", "item_print",
@@ -105,7 +104,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     hit = benchmark_hits(docs, benchmark).select(F.col("text_key").alias("_hit")).distinct()
-    return docs.join(if_small(cut_lineage(hit)), F.xxhash64("text") == F.col("_hit"), "left_anti")
+    return docs.join(if_small(stored(hit)), F.xxhash64("text") == F.col("_hit"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.session import cut_lineage
+from opsight.llm.tables import stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected(links: DataFrame) -> DataFrame:
         ties = (both.join(least, "high").where("low > high")
                 .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
         least = ties.groupBy("high").agg(F.min("low").alias("least"))
-        ties = cut_lineage(ties.join(least, "high").select(
+        ties = stored(ties.join(least, "high").select(
             F.explode(F.array(F.struct("high", F.col("least").alias("low")),
                               F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("tie"))
             .select("tie.*").where("high != low").distinct())

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm.graph import connected
-from opsight.llm.tables import corpus_table, if_small
-from opsight.session import cut_lineage
+from opsight.llm.tables import corpus_table, if_small, stored
 
 BANDS, BAND_ROWS, MANTISSA = 32, 5, 10
 REGISTERS = BANDS * BAND_ROWS
@@ -183,30 +182,30 @@ def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     its groups' centres then has its links, if any, through words that the centres lack; these
     put it in small groups, which are compared in full.
     """
-    groups, links, parts, turn = cut_lineage(with_reach(cut_lineage(groups_by_band(texts)))), None, None, 0
+    groups, links, parts, turn = stored(with_reach(stored(groups_by_band(texts)))), None, None, 0
     while True:
         members = (groups.withColumn("part", F.col("node")) if parts is None else
                    groups.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
-        turned = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(2)]  # two more centres by chance
+        turned = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(2 if turn else 0)]  # more centres by chance
         centres = F.array(F.max(F.struct("reach", "node"))["node"],
                           *[F.min(F.col("node").bitwiseXOR(t)).bitwiseXOR(t) for t in turned])
         spread = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
                                              F.array_distinct(centres).alias("centres"))
                   .where("low < high").drop("low", "high"))
-        apart = cut_lineage(members.join(spread, "key"))
+        apart = stored(members.join(spread, "key"))
         pairs, groups = next_pairs(apart, finish_small=turn > 0)
         if parts is not None:
             sides = [parts.select(F.col("node").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"]
             pairs = (pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
                      .where(~F.col("part_a").eqNullSafe(F.col("part_b")) | F.col("part_a").isNull()).select("a", "b"))
-        pairs = cut_lineage(likely(pairs, texts, percent))
+        pairs = stored(likely(pairs, texts, percent))
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        sets = cut_lineage(shingles_of(docs, texts.join(nodes, "node"), shingle_words))
-        found = cut_lineage(confirmed(pairs, sets, percent))
+        sets = stored(shingles_of(docs, texts.join(nodes, "node"), shingle_words))
+        found = stored(confirmed(pairs, sets, percent))
         if found.isEmpty():
             return parts
         links = found if links is None else links.union(found)
-        parts, turn = cut_lineage(connected(links)), turn + 1
+        parts, turn = stored(connected(links)), turn + 1
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,8 +217,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     Repeated rows are linked. A pair at the threshold itself is missed with a probability of
     3 in a million, and less above it.
     """
-    rows = cut_lineage(signed(docs, shingle_words))
-    texts = cut_lineage(rows.where("n_shingles > 0").groupBy("text_key")
+    rows = stored(signed(docs, shingle_words))
+    texts = stored(rows.where("n_shingles > 0").groupBy("text_key")
                         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                              F.first("registers").alias("registers"))
                         .withColumn("node", F.monotonically_increasing_id()))

@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table
-from opsight.session import cut_lineage
+from opsight.llm.tables import corpus_table, stored
 
 ENDS = b".,;:?!\"'()"  # dropped from words; other marks keep a word apart from its clean form
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
@@ -147,7 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(share * (1 << 20))
     verdicts = (labels.select("doc_id", "quality", "toxic").dropna().groupBy("doc_id")
                 .agg(F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")).alias("good")))
-    rows = cut_lineage(docs.where(chosen).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source")
+    rows = stored(docs.where(chosen).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source")
                        .join(verdicts, "doc_id", "left"))
 
     @F.pandas_udf("array<binary>")

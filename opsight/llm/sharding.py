@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table
-from opsight.session import cut_lineage
+from opsight.llm.tables import corpus_table, stored
 
 ROUNDS = 6
 POSITION_BITS = 33  # monotonically_increasing_id keeps the position within a partition in these bits
@@ -66,7 +65,7 @@ def number_rows(df: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
     """
     ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
               .repartitionByRange(*order, "_tie").sortWithinPartitions(*order, "_tie").drop("_tie"))
-    placed = cut_lineage(ranged.select(
+    placed = stored(ranged.select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1).alias("_pos")))
     sizes = sorted((r["_part"], r["count"]) for r in placed.groupBy("_part").count().collect())  # a row per partition

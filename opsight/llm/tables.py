@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsight.session import fresh_path
 from opsight.sources.tables import table_path
 
 BROADCAST_ROWS = 1_000_000
@@ -21,3 +22,17 @@ def if_small(df: DataFrame) -> DataFrame:
     For tables of a few short columns, about 30 MB at the bound.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame as Parquet to the shared folder and read it from there.
+
+    It is computed once, and no executor that is lost later takes part of it along. The files
+    go when the application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "steps")
+    df.write.parquet(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)
