@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,26 @@ from sentencepiece import SentencePieceProcessor
 from opsight.llm.tables import corpus_table
 
 SPACE = "▁"
-CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 250_000, 48, 64
+CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 200_000, 48, 64
 Path = tuple[int, str]  # where the last piece before a boundary starts, and the piece
 
 
+class KnownWords(dict):
+    """Word -> ids, found when a word is first asked for."""
+
+    def __init__(self, codec: PieceCodec):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.codec.word_ids(word)
+        if len(word) <= CACHED_CHARS:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
     """Encodes and decodes with a BPE piece model with byte fallback and no text normalization."""
 
@@ -40,6 +57,10 @@ class PieceCodec:
         self.ids = {p: i for i, p in enumerate(names) if not special[i]}
         self.scores = {p: processor.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        by_tail: dict[str, set[int]] = {}
+        for piece in self.ids:
+            by_tail.setdefault(piece[-2:], {1}).add(len(piece))
+        self.lengths = {tail: sorted(found, reverse=True) for tail, found in by_tail.items()}
         self.bytes = {int(names[i][3:5], 16): i for i in ids if processor.is_byte(i)}
         values = {i: b for b, i in self.bytes.items()}
         self.data = [bytes([values[i]]) if i in values else b"" if special[i] else
@@ -48,7 +69,7 @@ class PieceCodec:
         whole = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile("(?s).+" if whole else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.fits: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = KnownWords(self)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored pair, leftmost first."""
@@ -78,9 +99,10 @@ class PieceCodec:
         paths: dict[int, Path] = {0: (0, "")}
         done = 0
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
+            for length in self.lengths.get(text[max(end - 2, 0):end], (1,)):
+                start = end - length
                 piece = text[start:end]
-                if ((piece in self.scores or end - start == 1) and start in paths
+                if (start >= done and (length == 1 or piece in self.scores) and start in paths
                         and self.follows(paths[start][1], piece)):
                     paths[end] = (start, piece)
                     break
@@ -107,28 +129,19 @@ class PieceCodec:
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         """Ids of one word with its spaces; characters without a piece become their bytes."""
-        ids = self.known.get(word)
-        if ids is None:
-            out: list[int] = []
-            for piece in self.stream(word):
-                if piece in self.ids:
-                    out.append(self.ids[piece])
-                else:
-                    out.extend(self.bytes[b] for b in piece.encode())
-            ids = tuple(out)
-            if len(word) <= CACHED_CHARS:
-                if len(self.known) >= CACHE_ENTRIES:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
+        out: list[int] = []
+        for piece in self.stream(word):
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out.extend(self.bytes[b] for b in piece.encode())
+        return tuple(out)
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
-        out: list[int] = []
-        for word in self.words.finditer(SPACE + text.replace(" ", SPACE)):
-            out.extend(self.word_ids(word[0]))
-        return np.array(out, np.int32)
+        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
@@ -185,13 +198,28 @@ def read_model(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.mode
         return f.read()
 
 
+def encoded_texts(docs: DataFrame, model: bytes) -> DataFrame:
+    """doc_id, piece_ids, n_pieces and round_trip: whether the decoded ids are the text.
+
+    Both directions run in one pass, so only ids leave the Python worker. All but doc_id are
+    null for a null text.
+    """
+    shared, key = docs.sparkSession.sparkContext.broadcast(model), hash(model)
+
+    @F.pandas_udf("struct<ids:array<int>,same:boolean>")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = worker_codec(key, shared)
+        for texts in batches:
+            ids = [codec.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "same": [codec.decode(i) == t for i, t in zip(ids, texts)]})
+
+    known = F.col("text").isNotNull()
+    return (docs.select("doc_id", known.alias("_known"), coded(F.coalesce("text", F.lit(""))).alias("_coded"))
+            .select("doc_id", F.when(F.col("_known"), F.col("_coded.ids")).alias("piece_ids"),
+                    F.when(F.col("_known"), F.size("_coded.ids")).alias("n_pieces"),
+                    F.when(F.col("_known"), F.col("_coded.same")).alias("round_trip")))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
     return encoded_texts(corpus_table(spark, tables_dir, "documents"), read_model())
-
-
-def encoded_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, piece_ids, n_pieces and round_trip (null for a null text) of documents."""
-    encoded = encode_pieces(docs.select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("round_trip"))
