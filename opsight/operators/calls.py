@@ -8,8 +8,6 @@ de-duplicating shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ NORMAL_REASON = "Normal"
 
 
 def _ts_literal(day: str) -> Column:
-    return F.lit(dt.datetime.fromisoformat(day)).cast("timestamp_ntz")
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def distinct_calls(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:

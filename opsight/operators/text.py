@@ -118,7 +118,7 @@ def sentiment_label(score: Column) -> Column:
 
 def normalise_label(reply: Column) -> Column:
     """Reply trimmed of white space and trailing punctuation, matched to the label set."""
-    word = F.regexp_replace(F.trim(reply), r"[\p{Punct}\s]+$", "")
+    word = F.regexp_replace(reply, r"^\s+|[\p{Punct}\s]+$", "")
     cap = F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substring(word, 2, 1 << 20)))
     return F.when(F.lower(word).isin([l.lower() for l in LABELS]), cap)
 

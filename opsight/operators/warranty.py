@@ -9,7 +9,6 @@ they are not.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from fractions import Fraction
 
@@ -59,7 +58,7 @@ def silver_telemetry(raw: DataFrame) -> DataFrame:
 
 
 def _as_of(as_of: str) -> Column:
-    return F.lit(dt.datetime.fromisoformat(as_of)).cast("timestamp_ntz")
+    return F.lit(as_of).cast("timestamp_ntz")
 
 
 def silver_claims(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
