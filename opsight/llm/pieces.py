@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -24,8 +25,9 @@ from sentencepiece import SentencePieceProcessor
 from opsight.llm.tables import corpus_table
 
 SPACE = "▁"
-CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 200_000, 48, 64
-Path = tuple[int, str]  # where the last piece before a boundary starts, and the piece
+LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?!{SPACE})[\W\d_¹²³]"
+CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 300_000, 48, 64
+Path = tuple[int, int]  # where the last piece before a boundary starts, and its id
 
 
 class KnownWords(dict):
@@ -44,6 +46,51 @@ class KnownWords(dict):
         return ids
 
 
+Edges = list[tuple[str, float]]  # parts at one end of a piece as it is merged, each with the score of the merge that ends it
+
+
+def edges_of(piece: str, scores: dict[str, float]) -> tuple[Edges, Edges] | None:
+    """First and last parts of a piece while its characters are merged; None if they don't merge into it."""
+    parts, first, last = list(piece), [], []
+    while len(parts) > 1:
+        score, place = max((scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if score == -np.inf:
+            return None
+        if place == 0:
+            first.append((parts[0], score))
+        if 2 - place == len(parts):
+            last.append((parts[-1], score))
+        parts[-place:2 - place] = [parts[-place] + parts[1 - place]]
+    return [*first, (piece, -np.inf)], [*last, (piece, -np.inf)]
+
+
+class Neighbours(dict):
+    """Whether two pieces may stand side by side in an encoding, by left id * number of ids + right id.
+
+    They may unless parts at their border would merge before either part is merged otherwise;
+    of equal merges the leftmost comes first.
+    """
+
+    def __init__(self, scores: dict[str, float], edges: dict[int, tuple[Edges, Edges]], n_ids: int):
+        super().__init__()
+        self.scores, self.edges, self.n_ids = scores, edges, n_ids
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        left, right = divmod(pair, self.n_ids)
+        self[pair] = fits = self.apart(self.edges[left][1], self.edges[right][0])
+        return fits
+
+    def apart(self, lefts: Edges, rights: Edges) -> bool:
+        for left, left_ends in lefts:
+            for right, right_ends in rights:
+                score = self.scores.get(left + right)
+                if score is not None and score > left_ends and score >= right_ends:
+                    return False
+        return True
+
+
 class PieceCodec:
     """Encodes and decodes with a BPE piece model with byte fallback and no text normalization."""
 
@@ -54,64 +101,47 @@ class PieceCodec:
         special = [processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) for i in ids]
         if processor.normalize(" ﬁ  x") != f"{SPACE * 2}ﬁ{SPACE * 2}x":
             raise ValueError("expected a model that keeps the text as it is and puts a space before it")
-        self.ids = {p: i for i, p in enumerate(names) if not special[i]}
-        self.scores = {p: processor.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
-        by_tail: dict[str, set[int]] = {}
-        for piece in self.ids:
-            by_tail.setdefault(piece[-2:], {1}).add(len(piece))
-        self.lengths = {tail: sorted(found, reverse=True) for tail, found in by_tail.items()}
+        ids_of = {p: i for i, p in enumerate(names) if not special[i]}
+        scores = {p: processor.get_score(i) for p, i in ids_of.items()}
+        edges = {i: found for p, i in ids_of.items() if (found := edges_of(p, scores))}
+        self.pieces = ahocorasick.Automaton()
+        for i in edges:
+            self.pieces.add_word(names[i], (len(names[i]), i))
+        self.pieces.make_automaton()
+        self.longest = max(map(len, ids_of))
+        self.fits = Neighbours(scores, edges, len(names))
         self.bytes = {int(names[i][3:5], 16): i for i in ids if processor.is_byte(i)}
         values = {i: b for b, i in self.bytes.items()}
         self.data = [bytes([values[i]]) if i in values else b"" if special[i] else
                      names[i].replace(SPACE, " ").encode() for i in ids]
-        # no piece holds a space after another character, so words with their spaces are independent
-        whole = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if whole else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.fits: dict[tuple[str, str], bool] = {}
+        # no piece joins what these patterns part, so each part has its own encoding
+        spaced = any(SPACE in p.lstrip(SPACE) for p in ids_of)
+        mixed = re.compile(f"{LETTER}{OTHER}|{OTHER}{LETTER}")
+        self.words = re.compile("(?s).+" if spaced else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if any(map(mixed.search, ids_of))
+                                else f"{SPACE}*{LETTER}+|{SPACE}*(?:{OTHER})+|{SPACE}+")
+        # a character without a piece joins nothing; it becomes its bytes
+        self.alphabet = frozenset("".join(ids_of))
+        if not self.alphabet <= ids_of.keys():
+            raise ValueError("expected a model with a piece for each character of its pieces")
         self.known = KnownWords(self)
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by merging the best-scored pair, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def follows(self, left: str, right: str) -> bool:
-        """Whether two pieces may stand side by side in an encoding."""
-        fits = self.fits.get((left, right))
-        if fits is None:
-            if len(self.fits) >= CACHE_ENTRIES:
-                self.fits.clear()
-            fits = self.fits[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return fits
-
-    def stream(self, text: str) -> Iterator[str]:
-        """Pieces of the text, committed as soon as all paths in the window agree on them."""
-        paths: dict[int, Path] = {0: (0, "")}
-        done = 0
-        for end in range(1, len(text) + 1):
-            for length in self.lengths.get(text[max(end - 2, 0):end], (1,)):
-                start = end - length
-                piece = text[start:end]
-                if (start >= done and (length == 1 or piece in self.scores) and start in paths
-                        and self.follows(paths[start][1], piece)):
-                    paths[end] = (start, piece)
-                    break
-            if end - done >= COMMIT_EVERY and end % COMMIT_EVERY == 0:
-                meeting = {b for b in range(max(done, end - self.longest + 1), end + 1) if b in paths}
+    def stream(self, text: str) -> Iterator[int]:
+        """Ids of a text of known characters, committed as soon as all paths in the window agree on them."""
+        paths: dict[int, Path] = {}
+        fits, n, done, last = self.fits, len(self.data), 0, 0
+        for at, (length, piece) in self.pieces.iter(text):  # all pieces that end here, longest first
+            end = at + 1
+            start = end - length
+            if end == last or start < done or start and not fits[paths[start][1] * n + piece]:
+                continue
+            paths[end] = (start, piece)
+            last = end
+            if end % COMMIT_EVERY == 0:
+                meeting = set(range(max(done, end - self.longest + 1), end + 1))
                 while len(meeting) > 1:
-                    last = max(meeting)
-                    meeting.remove(last)
-                    meeting.add(max(paths[last][0], done))
+                    furthest = max(meeting)
+                    meeting.remove(furthest)
+                    meeting.add(max(paths[furthest][0], done))
                 shared = meeting.pop()
                 if shared > done:
                     yield from self._back(paths, shared, done)
@@ -120,7 +150,7 @@ class PieceCodec:
         yield from self._back(paths, len(text), done)
 
     @staticmethod
-    def _back(paths: dict[int, Path], end: int, start: int) -> list[str]:
+    def _back(paths: dict[int, Path], end: int, start: int) -> list[int]:
         pieces = []
         while end > start:
             end, piece = paths[end]
@@ -129,12 +159,12 @@ class PieceCodec:
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         """Ids of one word with its spaces; characters without a piece become their bytes."""
+        if self.alphabet.issuperset(word):
+            return tuple(self.stream(word))
         out: list[int] = []
-        for piece in self.stream(word):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out.extend(self.bytes[b] for b in piece.encode())
+        for known, part in groupby(word, self.alphabet.__contains__):
+            part = "".join(part)
+            out.extend(self.stream(part) if known else map(self.bytes.__getitem__, part.encode()))
         return tuple(out)
 
     def encode(self, text: str) -> np.ndarray:
