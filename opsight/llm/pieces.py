@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain, groupby
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from opsight.llm.tables import corpus_table
 
 SPACE = "▁"
 LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?!{SPACE})[\W\d_¹²³]"
-CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 300_000, 48, 64
+CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 200_000, 48, 64
 Path = tuple[int, int]  # where the last piece before a boundary starts, and its id
 
 
@@ -190,6 +192,18 @@ def worker_codec(key: int, model: Broadcast) -> PieceCodec:
     return _of_worker[key]
 
 
+def ids_of_batch(codec: PieceCodec, texts: pa.Array) -> tuple[pa.ListArray, pa.BooleanArray]:
+    """Ids of each text, and whether they decode to it; one text at a time is a Python string."""
+    ids, ends, same = array("i"), array("i", [0]), []
+    for value in texts:
+        text = value.as_py()
+        own = codec.encode(text)
+        same.append(codec.decode(own) == text)
+        ids.frombytes(own.tobytes())
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(*(pa.array(np.frombuffer(x, np.int32)) for x in (ends, ids))), pa.array(same, pa.bool_())
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """Add the piece ids of each whole text; a null text gives null ids, an empty one none.
 
@@ -197,13 +211,14 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", ids_col
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(model), hash(model)
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(key, shared)
         for texts in batches:
-            yield pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
+            yield ids_of_batch(codec, texts)[0]
 
-    return docs.withColumn(ids_col, encoded(text_col))
+    text = F.col(text_col)
+    return docs.withColumn(ids_col, F.when(text.isNotNull(), encoded(F.coalesce(text, F.lit("")))))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -236,12 +251,11 @@ def encoded_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(model), hash(model)
 
-    @F.pandas_udf("struct<ids:array<int>,same:boolean>")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<ids:array<int>,same:boolean>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec(key, shared)
         for texts in batches:
-            ids = [codec.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "same": [codec.decode(i) == t for i, t in zip(ids, texts)]})
+            yield pa.StructArray.from_arrays(ids_of_batch(codec, texts), ["ids", "same"])
 
     known = F.col("text").isNotNull()
     return (docs.select("doc_id", known.alias("_known"), coded(F.coalesce("text", F.lit(""))).alias("_coded"))
