@@ -17,7 +17,6 @@ def connected(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns)
     ties = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    state = None
     while True:
         both = ties.union(ties.select(F.col("low").alias("high"), F.col("high").alias("low")))
         least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
@@ -28,8 +27,11 @@ def connected(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("high", F.col("least").alias("low")),
                               F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("tie"))
             .select("tie.*").where("high != low").distinct())
-        last, state = state, ties.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == last:
+        # done when each node is tied to one that is tied to none itself
+        roles = ties.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                              F.struct(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+                            .alias("r")).groupBy("r.node").agg(F.sum("r.up").alias("up"), F.max("r.down").alias("down"))
+        if not roles.agg(F.count_if((F.col("up") > 1) | (F.col("up") > 0) & (F.col("down") > 0))).first()[0]:
             break
     parts = ties.select(F.col("high").alias("node"), F.col("low").alias("part"))
     return parts.union(parts.select(F.col("part").alias("node"), "part").distinct())
