@@ -1,14 +1,13 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) fitted and applied with Spark.
 
 Fitting: each of the ``n_trees`` trees is grown on ``psi = min(max_samples, n)`` training
-rows. When the data hold at least ``n_trees x psi`` rows, exactly that many are drawn by
-keyed hash (see :mod:`opsight.operators.sampling`) and dealt out to the trees, so no row
-is copied; with fewer rows each tree draws its own ``psi`` rows. Trees are grown in
-parallel, one group per tree, with ``groupBy('tree').applyInPandas``; a tree holds at most
+rows. A pool of at most ``n_trees x max_samples`` rows is drawn by keyed hash (see
+:mod:`opsight.operators.sampling`), and each tree draws its own ``psi`` rows from it, by the
+same rule at every table size. Trees are grown in parallel, one group per tree, with ``groupBy('tree').applyInPandas``; a tree holds at most
 ``2 psi - 1`` nodes, so the fitted model is small and is broadcast for scoring.
 
 Scoring: a vectorised pandas UDF walks all trees for a whole Arrow batch at once. The
-isolation score is ``2 ** (-mean path / c(psi))``; the model stores the ``1 - contamination``
+isolation score is ``2 ** (-mean path / c(psi))``; the model stores the exact ``1 - contamination``
 quantile of training scores as its threshold and reports ``score - threshold``, so a
 positive value flags an anomaly.
 """
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions import draws
-from opsight.operators.sampling import select_smallest
+from opsight.operators.sampling import nth_smallest, select_smallest
 
 EULER_GAMMA = 0.5772156649015329
 TREE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size long"
@@ -214,19 +213,10 @@ def _tree_builder(seed: int, max_depth: int, n_features: int):
     return build
 
 
-def assign_trees(data: DataFrame, key: str, n: int, n_trees: int, psi: int, seed: int) -> DataFrame:
-    """(tree, row) pairs: each tree gets psi distinct rows chosen by keyed draws."""
-    if n >= n_trees * psi:
-        pool = select_smallest(data, n_trees * psi, key, "iforest_pool", seed, rows=n).filter("selected").drop("selected")
-        h = draws.hash32(key, "iforest_pool", seed)
-        # the pool is bounded by n_trees x psi rows, so one ordered pass over it is small
-        ranked = pool.withColumn("__r", F.row_number().over(Window.orderBy(h, F.col(key))) - 1)
-        return ranked.withColumn("tree", (F.col("__r") % n_trees).cast("int")).drop("__r")
-    per_tree = data.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    if psi >= n:
-        return per_tree
-    h = draws.hash32([F.col(key), F.col("tree")], "iforest_tree", seed)
-    per_tree = per_tree.withColumn("__h", h)
+def assign_trees(data: DataFrame, n: int, n_trees: int, psi: int, seed: int) -> DataFrame:
+    """(tree, row) pairs: each tree gets psi distinct rows of ``data``, which has n, chosen by keyed draws."""
+    per_tree = (data.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+                .withColumn("__h", draws.hash32([F.col("key"), F.col("tree")], "iforest_tree", seed)))
     # Keep (row, tree) pairs whose draw falls below a cut chosen so that about 2 psi rows per
     # tree survive; the psi smallest draws per tree are then exact whenever every tree kept
     # at least psi rows, which is checked (and the cut widened if needed).
@@ -237,7 +227,7 @@ def assign_trees(data: DataFrame, key: str, n: int, n_trees: int, psi: int, seed
         if frac >= 1.0 or (fewest[1] == n_trees and fewest[0] >= psi):
             break
         frac = min(1.0, frac * 2)
-    w = Window.partitionBy("tree").orderBy(F.col("__h"), F.col(key))
+    w = Window.partitionBy("tree").orderBy("__h", "key")
     return cand.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= psi).drop("__r", "__h")
 
 
@@ -253,12 +243,14 @@ def fit(df: DataFrame, features: list[str], key: str, n_trees: int = 200, max_sa
         raise ValueError("no complete rows to fit the isolation forest")
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    assigned = assign_trees(data, "key", n, n_trees, psi, seed)
+    pool = select_smallest(data, n_trees * max_samples, "key", "iforest_pool", seed, rows=n).filter("selected").drop("selected").persist()
+    assigned = assign_trees(pool, min(n, n_trees * max_samples), n_trees, psi, seed)
     nodes = assigned.groupBy("tree").applyInPandas(_tree_builder(seed, max_depth, len(features)), TREE_SCHEMA)
     node_table = nodes.toPandas()
+    pool.unpersist()
     model = IsolationForestModel.from_nodes(node_table, n_trees, psi, max_depth, features, seed, contamination, name)
-    raw = df.select(*[F.col(c) for c in features]).withColumn("s", model.score_column(spark))
-    q = raw.agg(F.percentile_approx("s", 1.0 - contamination, 100_000)).first()[0]
-    model.threshold = float(q)
+    raw = data.select(model.score_column(spark, [f"f{i}" for i in range(len(features))]).alias("s")).persist()
+    model.threshold = nth_smallest(raw, "s", math.ceil((1.0 - contamination) * n), n)
+    raw.unpersist()
     model.extra = {**model.extra, "train_rows": n}
     return model

@@ -76,6 +76,12 @@ def select_smallest(df: DataFrame, k: int, key: str, salt: str, seed: int = 42,
     return keyed.withColumn(flag, F.coalesce(cond, F.lit(False))).drop(h)
 
 
+def nth_smallest(df: DataFrame, value: str, k: int, rows: int, buckets: int = 65536, small: int = 200_000) -> float:
+    """The exact ``k``-th smallest (from 1) of ``rows`` numbers between 0 and 1, whatever the partitioning."""
+    placed = df.select(F.least(F.floor(F.col(value) * _SPACE), F.lit(_SPACE - 1)).alias("__place"), value)
+    return float(_pivot(placed, "__place", value, max(1, k), buckets, small, rows)[1])
+
+
 def number_copies(df: DataFrame, out: str = "copy_index", block: int = 1_000_000) -> DataFrame:
     """Give each identical copy of a row its own index 0..c-1, keeping the rows' multiset.
 

@@ -188,9 +188,20 @@ def model_reload_rescoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PROD calls joined to the stored forest scores (running the anomaly job if needed)."""
-    saved_model(spark, tables_dir)
-    return R.scored_base(read_table(spark, tables_dir, "calls"), spark.read.parquet(scored_path(spark, tables_dir)))
+    """PROD calls with their forest scores (running the anomaly job if needed).
+
+    Calls that landed after the job have no stored score yet; the saved model scores them here.
+    """
+    model = saved_model(spark, tables_dir)
+    calls, stored = read_table(spark, tables_dir, "calls"), spark.read.parquet(scored_path(spark, tables_dir))
+    return R.scored_base(calls, all_scores(calls, stored, model))
+
+
+def all_scores(calls: DataFrame, stored: DataFrame, model: IF.IsolationForestModel) -> DataFrame:
+    """Stored scores, and new ones for the PROD calls that have none."""
+    columns = ["call_id", "pred_is_anomaly", "anomaly_score"]
+    new = C.with_calendar(C.split_calls(calls, "PROD")).join(stored.select("call_id"), "call_id", "left_anti")
+    return stored.select(columns).unionByName(model.transform(new).select(columns))
 
 
 def model_top_anomalies_per_agent(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators import isolation_forest as IF
+from opsight.operators.sampling import nth_smallest
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,14 @@ def test_share_outliers_and_repeatability(spark, data, tmp_path):
     assert np.allclose(a[:2], b[:2]) and np.isnan(a[2]) and np.isnan(b[2])
 
 
+def test_sampling_and_threshold_do_not_depend_on_partitioning(spark, data):
+    for trees, samples in ((10, 16), (40, 128)):  # fewer and more draws than the table has rows
+        one, two = (IF.fit(d, ["a", "b", "c"], "id", trees, samples, 0.1, 7) for d in (data.coalesce(1), data.repartition(9)))
+        assert one.threshold == two.threshold and one.node_rows().equals(two.node_rows())
+    scores = [(i / 1000,) for i in range(1000)]
+    assert nth_smallest(spark.createDataFrame(scores, "s double").repartition(5), "s", 900, 1000, 64, 20) == 0.899
+
+
 def test_null_features_score_null(spark, data):
     model = IF.fit(data, ["a", "b", "c"], "id", n_trees=20, max_samples=64, seed=1)
     row = spark.createDataFrame([(1, None, 0.0, 0.0)], "id long, a double, b double, c double")

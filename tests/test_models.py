@@ -6,10 +6,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from opsight.operators import calls as C
+from opsight.operators import failure_model as FM
 from opsight.operators import isolation_forest as IF
 from opsight.operators import warranty as W
 from opsight.plans import warranty as Q
-from opsight.plans.call_model import generate_calls
+from opsight.plans.call_model import all_scores, generate_calls
 from opsight.streaming.calls import start_scoring
 
 
@@ -38,6 +39,22 @@ def test_forest_beats_the_majority_and_ranks_failures_higher(spark, odd_dir):
     assert scored.filter("failure_probability is null").count() == nulls
 
 
+def test_failure_model_is_the_same_for_any_partitioning(spark):
+    rows = [([float(i % 97), float(i * 7 % 101)], int(i % 97 + i % 5 > 60)) for i in range(3000)]
+    data = spark.createDataFrame(rows, "features array<double>, has_failed int")
+    one, two = (FM.train(d, n_trees=5, max_depth=6) for d in (data.coalesce(1), data.repartition(7)))
+    assert one.toDebugString.split("\n")[1:] == two.toDebugString.split("\n")[1:]
+
+
+def test_calls_without_a_stored_score_are_scored(spark, odd_dir):
+    calls = C.distinct_calls(spark.read.parquet(os.path.join(odd_dir, "calls.parquet")))
+    prod = C.with_calendar(C.split_calls(calls, "PROD"))
+    model = IF.fit(prod.dropDuplicates(["call_id"]), C.CALL_FEATURES, "call_id", n_trees=10, max_samples=32)
+    early = model.transform(prod.filter("call_id % 2 = 0"))
+    found = all_scores(calls, early, model).select("call_id").distinct()
+    assert found.count() == prod.select("call_id").distinct().count() > early.select("call_id").distinct().count()
+
+
 def test_silver_refresh_counts(spark, odd_dir):
     out = {r.table_name: r for r in Q.warranty_silver_refresh(spark, odd_dir).collect()}
     assert out["telemetry"].rows_in == out["telemetry"].rows_out
