@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsight.functions.textmodels import SENTIMENT_INSTRUCTION, TextBackend, local_backend
+from opsight.functions.textmodels import CONTEXT_MARK, QUESTION_MARK, SENTIMENT_INSTRUCTION, TextBackend, local_backend
 
 RETRIES = 2
 LABELS = ("Positive", "Negative", "Neutral")
@@ -37,7 +37,7 @@ def _call_with_retries(fn, values: list, retries: int):
                 except Exception as err:
                     if attempt == retries:
                         results.append(None)
-                        errors.append(f"{type(err).__name__}: {err}"[:500])
+                        errors.append(f"{type(err).__name__}: {err}")
         return results, errors
 
 
@@ -123,8 +123,14 @@ def normalise_label(reply: Column) -> Column:
     return F.when(F.lower(word).isin([l.lower() for l in LABELS]), cap)
 
 
+def prompt(instruction: str, context: Column, question: str | None = None) -> Column:
+    """Instruction, question and context in the order that backends expect; null for a null context."""
+    asked = "" if question is None else QUESTION_MARK + question
+    return F.concat(F.lit(instruction + asked + CONTEXT_MARK), context)
+
+
 def classify_prompt(text: Column) -> Column:
-    return F.concat(F.lit(SENTIMENT_INSTRUCTION), text)
+    return prompt(SENTIMENT_INSTRUCTION, text)
 
 
 def with_text_result(df: DataFrame, struct_col: str, value_name: str, error_name: str = "error") -> DataFrame:

@@ -19,16 +19,15 @@ from opsight.session import data_path
 from opsight.sources.tables import append_table, read_table, write_table
 
 EXPLAIN_INSTRUCTION = ("You are a contact-centre quality analyst. In two sentences, explain why this call was "
-                       "flagged as anomalous and give one coaching suggestion for the agent. Call metrics as JSON: ")
+                       "flagged as anomalous and give one coaching suggestion for the agent. The call's metrics are given as JSON.")
 PATTERN_INSTRUCTION = ("You are a contact-centre operations lead. From these agent statistics for one month, name the "
-                       "agents most at risk, the patterns behind their anomalies and the interventions to take. JSON: ")
+                       "agents most at risk, the patterns behind their anomalies and the interventions to take.")
 
 
 def explain_calls(payloads: DataFrame, model_name: str, run_time: dt.datetime) -> DataFrame:
     """One explanation row per payload, stamped with the run time and model name."""
     factory = lambda: LocalTextBackend(model_name)
-    prompt = F.concat(F.lit(EXPLAIN_INSTRUCTION), F.col("payload"))
-    out = payloads.withColumn("r", TX.complete(prompt, factory))
+    out = payloads.withColumn("r", TX.complete(TX.prompt(EXPLAIN_INSTRUCTION, F.col("payload")), factory))
     return out.select("call_id", F.lit(run_time).cast("timestamp_ntz").alias("explanation_ts"),
                       F.lit(model_name).alias("model_name"), F.col("r.value").alias("anomaly_explanation"))
 
@@ -48,7 +47,7 @@ def summarize_patterns(spark: SparkSession, tables_dir: str, model_name: str = "
     """A narrative per month from that month's agent anomaly statistics."""
     factory = lambda: LocalTextBackend(model_name)
     payload = R.agent_month_payload(R.standin_base(read_table(spark, tables_dir, "calls")))
-    out = payload.withColumn("r", TX.complete(F.concat(F.lit(PATTERN_INSTRUCTION), F.col("payload")), factory)).select(
+    out = payload.withColumn("r", TX.complete(TX.prompt(PATTERN_INSTRUCTION, F.col("payload")), factory)).select(
         "year_month", F.col("r.value").alias("narrative"), F.col("r.error").alias("error"), F.lit(model_name).alias("model_name"))
     path = data_path(spark, tables_dir, "calls", "pattern_summaries")
     write_table(out, path)

@@ -8,6 +8,8 @@ backend's name so a default is never mistaken for a hosted model.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from opsight.sources.tables import read_table, write_table
 
 EMBED_DIM = 768
 QUESTION_ID_LIMIT = 5  # embeddings rows with vec_id below this are the questions
-COMPLETE_INSTRUCTION = "Summarise the customer's request in one sentence: "
+COMPLETE_INSTRUCTION = "Summarise the customer's request in one sentence."
 RAG_INSTRUCTION = ("You are a helpful assistant. Use only the context to answer the question. "
                    "If the context does not contain the answer, say so.")
 
@@ -119,6 +121,12 @@ def retrieve(spark: SparkSession, kb: DataFrame, question: str, k: int, factory=
     return hits.select(F.col("rank").cast("int"), "o_orderkey", "order_text", "distance")
 
 
+def question_search(spark: SparkSession, tables_dir: str, question: str = "Which orders mention a late delivery?",
+                    k: int = 3, factory=local_backend) -> DataFrame:
+    """The k order comments nearest to a typed question, without a model's answer."""
+    return retrieve(spark, build_knowledge_base(spark, tables_dir, factory), question, k, factory)
+
+
 def rag_answer(spark: SparkSession, tables_dir: str, question: str = "Which orders mention a late delivery?",
                k: int = 1, factory=local_backend) -> DataFrame:
     """Answer from the nearest knowledge-base texts: one model call over the ranked context."""
@@ -126,12 +134,11 @@ def rag_answer(spark: SparkSession, tables_dir: str, question: str = "Which orde
     ctx = retrieve(spark, kb, question, k, factory)
     context = ctx.agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "order_text"))),
                                                lambda e: F.coalesce(e["order_text"], F.lit(""))), "\n").alias("context"))
-    prompt = F.concat(F.lit(RAG_INSTRUCTION + "\nContext:\n"), F.col("context"), F.lit("\nQuestion: " + question))
+    prompt = TX.prompt(RAG_INSTRUCTION, F.col("context"), question)
     # one model call for the whole context; its single reply is attached to every context row
     answer = context.select(TX.complete(prompt, factory).alias("r")).first()["r"]["value"]
-    path = data_path(spark, tables_dir, "orders", "rag_answer")
-    write_table(ctx.withColumn("answer", F.lit(answer).cast("string")), path)
-    return spark.read.parquet(path).select("rank", "o_orderkey", "order_text", "distance", "answer")
+    answered = _store(spark, tables_dir, ctx.withColumn("answer", F.lit(answer).cast("string")), "rag_answer")
+    return answered.select("rank", "o_orderkey", "order_text", "distance", "answer")
 
 
 def answer_for_key(spark: SparkSession, tables_dir: str, key: int | None = None,
@@ -149,7 +156,7 @@ def answer_for_key(spark: SparkSession, tables_dir: str, key: int | None = None,
     latest = kb.filter(F.col("o_orderkey") == F.lit(key)).groupBy("o_orderkey").agg(
         F.max_by("order_text", "change_id").alias("context_text"))
     row = wanted.join(latest, "o_orderkey", "left")
-    prompt = F.concat(F.lit(RAG_INSTRUCTION + "\nContext:\n"), F.col("context_text"), F.lit("\nQuestion: " + question))
+    prompt = TX.prompt(RAG_INSTRUCTION, F.col("context_text"), question)
     return TX.with_text_result(row.withColumn("r", TX.complete(prompt, factory)), "r", "answer").select(
         "o_orderkey", "context_text", "answer")
 
@@ -157,7 +164,8 @@ def answer_for_key(spark: SparkSession, tables_dir: str, key: int | None = None,
 # ---------------------------------------------------------------- text-model columns
 
 def _store(spark, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
-    path = data_path(spark, tables_dir, "orders", name)
+    """Write a result to a folder of its own, so that results of earlier runs stay readable."""
+    path = data_path(spark, tables_dir, "orders", name, uuid.uuid4().hex[:12])
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -172,7 +180,7 @@ def complete_prompt(spark: SparkSession, tables_dir: str, instruction: str = COM
     if factory is None:
         factory = lambda: LocalTextBackend(model_name)
     orders = current_orders(spark, tables_dir)
-    prompt = F.when(F.col("o_comment").isNotNull(), F.concat(F.lit(instruction), F.col("o_comment")))
+    prompt = TX.prompt(instruction, F.col("o_comment"))
     out = TX.with_text_result(orders.withColumn("r", TX.complete(prompt, factory)), "r", "completion")
     out = out.select("o_orderkey", "completion", "error", F.lit(TX.backend_name(factory)).alias("model_name"))
     return _store(spark, tables_dir, out, "completions")
@@ -181,7 +189,7 @@ def complete_prompt(spark: SparkSession, tables_dir: str, instruction: str = COM
 def classify_by_prompt(spark: SparkSession, tables_dir: str, factory=local_backend) -> DataFrame:
     """One-word sentiment label per comment from a prompted model, normalised to the label set."""
     orders = current_orders(spark, tables_dir)
-    prompt = F.when(F.col("o_comment").isNotNull(), TX.classify_prompt(F.col("o_comment")))
+    prompt = TX.classify_prompt(F.col("o_comment"))
     out = TX.with_text_result(orders.withColumn("r", TX.complete(prompt, factory)), "r", "reply")
     out = out.select("o_orderkey", TX.normalise_label(F.col("reply")).alias("label"), "error")
     return _store(spark, tables_dir, out, "classified")

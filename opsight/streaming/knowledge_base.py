@@ -3,7 +3,7 @@
 New inserts (action INSERT, not part of an update) are embedded and appended once each:
 the stream drops change ids it has already seen (kept in the checkpointed state), and
 each micro-batch is written to its own ``batch_id=N`` folder, so a batch replayed after a
-failure overwrites its output. One run record per batch goes to a run log. With a
+failure overwrites its output. One run record per attempt at a batch goes to a run log. With a
 processing-time schedule Spark starts a batch only when new files wait, so the job is idle
 otherwise; without one it drains what waits and stops (a run on demand).
 """
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from opsight.functions.textmodels import local_backend
 from opsight.operators import changelog as CL
 from opsight.operators import text as TX
+from opsight.session import path_exists
 from opsight.sources import schemas
 from opsight.streaming.common import await_query, job_root, read_output, source_path, with_trigger
 
@@ -54,11 +55,11 @@ def start_refresh(spark: SparkSession, source: str, kb_path: str, log_path: str,
             out.write.mode("overwrite").parquet(f"{kb_path}/batch_id={batch_id}")
             count = spark.read.parquet(f"{kb_path}/batch_id={batch_id}").count()
         except Exception as err:
-            state, error = "FAILED", f"{type(err).__name__}: {err}"[:1000]
+            state, error = "FAILED", f"{type(err).__name__}: {err}"
             raise
         finally:
             record = [(run_id, name, state, error, scheduled, dt.datetime.now(dt.timezone.utc), count, batch_id)]
-            spark.createDataFrame(record, RUN_LOG_SCHEMA).drop("batch_id").coalesce(1).write.mode("overwrite").parquet(
+            spark.createDataFrame(record, RUN_LOG_SCHEMA).drop("batch_id").coalesce(1).write.mode("append").parquet(
                 f"{log_path}/batch_id={batch_id}")
 
     writer = with_trigger(rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), schedule)
@@ -85,8 +86,12 @@ def refreshed_knowledge_base(spark: SparkSession, tables_dir: str, factory=local
 
 
 def ingest_run_log(spark: SparkSession, tables_dir: str, last: int = 10) -> DataFrame:
-    """The last ``last`` refresh runs, newest first."""
-    knowledge_base_stream_refresh(spark, tables_dir)
+    """The last ``last`` refresh runs, newest first, each attempt of a batch on its own.
+
+    A refresh runs first only where none has run yet.
+    """
+    if not path_exists(spark, refresh_paths(spark, tables_dir)["log"]):
+        knowledge_base_stream_refresh(spark, tables_dir)
     runs = read_output(spark, refresh_paths(spark, tables_dir)["log"], RUN_LOG_SCHEMA)
     return runs.orderBy(F.col("scheduled_time").desc(), F.col("batch_id").desc()).limit(last).select(
         "query_id", "name", "state", "error_message", "scheduled_time", "completed_time")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from opsight.plans import call_explanations as E
 from opsight.plans import call_reports as Q
 from tests.conftest import assert_same
 
@@ -102,3 +103,10 @@ def test_auc_matches_mllib_on_ties(spark):
     ours = M.roc_auc(df.withColumn("y", F.col("label").cast("int")), "y", "score", ranges=5).first().auc
     mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=0).evaluate(df)
     assert abs(ours - mllib) < 1e-12
+
+
+def test_explanations_name_a_metric_and_narratives_name_agents(spark, odd_dir):
+    told = E.explain_anomalies(spark, odd_dir)
+    assert told.count() > 0 and told.where("anomaly_explanation not like '%Coaching: %' or anomaly_explanation is null").count() == 0
+    months = E.summarize_patterns(spark, odd_dir)
+    assert months.count() > 0 and months.where("narrative not like 'Most at risk: agent %' or narrative is null").count() == 0

@@ -84,6 +84,32 @@ def test_failed_calls_are_kept_with_an_error(spark):
     assert out[2][0] is None and out[2][1] is None
 
 
+def test_replies_come_from_the_content_not_the_instruction(spark):
+    # metrics and comments made up for the test
+    call = '{"handle_time_sec": 6000.0, "km_time_sec": 60.0, "hold_time_sec": 10, "anomaly_score": 0.2}'
+    agents = ('[{"agent_id": 7, "total_calls": 10, "pred_anomaly_rate": 0.5, "avg_handle_time_sec": 900.0},'
+              '{"agent_id": 8, "total_calls": 30, "pred_anomaly_rate": 0.1, "avg_handle_time_sec": 500.0}]')
+    comment = "The box was blue. My delivery came late again. Thanks anyway."
+    rows = spark.createDataFrame([(call,), (agents,), (comment,), ("short",), (None,)], "t string")
+    told = [r[0].value for r in rows.select(TX.complete(TX.prompt("Explain this now.", F.col("t")))).collect()]
+    assert told[0].startswith("The talk time of 6000 seconds is 10.0 times") and "Coaching:" in told[0]
+    assert told[1].startswith("Most at risk: agent 7 (50% of 10 calls") and told[3] == "short" and told[4] is None
+    assert not any("Explain this" in x for x in told if x)
+    answer = rows.where("t like 'The box%'").select(TX.complete(TX.prompt("Answer.", F.col("t"), "Was a delivery late?"))).first()[0].value
+    assert answer == "My delivery came late again."
+
+
+def test_answers_of_several_questions_stay_readable(spark, odd_dir):
+    one = Q.rag_answer(spark, odd_dir, "Which orders mention a refund?")
+    two = Q.rag_answer(spark, odd_dir, "Who asks about an invoice?", k=2)
+    assert one.count() == 1 and two.count() == 2
+    row = two.where("rank = 1").first()
+    assert "Use only the context" not in row.answer
+    found = Q.question_search(spark, odd_dir, "Who asks about an invoice?")
+    assert [r["rank"] for r in found.orderBy("rank").collect()] == [1, 2, 3]
+    assert found.where("rank = 1").first().o_orderkey == row.o_orderkey
+
+
 def test_embeddings_are_fixed_width_and_repeatable(spark, odd_dir):
     emb = Q.embed_text(spark, odd_dir)
     assert emb.filter(F.size("vector") != 768).count() == 0

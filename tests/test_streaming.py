@@ -5,13 +5,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from opsight.functions.textmodels import LocalTextBackend
 from opsight.operators import changelog as CL
 from opsight.operators import warranty as W
 from opsight.sources import schemas
 from opsight.streaming import knowledge_base as KB
 from opsight.streaming import telemetry as TL
+from opsight.streaming.common import source_path
 
 T0 = dt.datetime(2024, 12, 1)
 
@@ -100,3 +103,21 @@ def test_streams_over_a_table_file_match_reference_sql(spark, odd_dir):
     assert_same(vibration_alerts(spark, odd_dir), odd_dir, VIBRATION_ALERTS_SQL)
     from opsight.streaming.telemetry import RISK_CROSSING_ALERTS_SQL, risk_crossing_alerts
     assert_same(risk_crossing_alerts(spark, odd_dir), odd_dir, RISK_CROSSING_ALERTS_SQL)
+
+
+class DownBackend(LocalTextBackend):
+    """Made up for the test: a text model that can't be reached."""
+
+    def embed(self, texts, dim=768):
+        raise RuntimeError("unreachable")
+
+
+def test_failed_refresh_stays_in_the_run_log(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="kb-failed-", dir="/tmp")
+    paths = [os.path.join(root, k) for k in ("kb", "log", "ck")]
+    source = source_path(odd_dir, "order_changes")
+    with pytest.raises(Exception, match="unreachable"):
+        KB.start_refresh(spark, source, *paths, DownBackend, schedule=None, dim=16).awaitTermination()
+    KB.start_refresh(spark, source, *paths, schedule=None, dim=16).awaitTermination()
+    runs = spark.read.schema(KB.RUN_LOG_SCHEMA).parquet(paths[1]).orderBy("scheduled_time").collect()
+    assert [r.state for r in runs] == ["FAILED", "SUCCEEDED"] and "unreachable" in runs[0].error_message
