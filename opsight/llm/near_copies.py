@@ -226,7 +226,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     placed = texts.select("text_key", "doc_id", "node")
     placed = (placed.withColumn("part", F.col("node")) if parts is None else
               placed.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
-    smallest = placed.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    # stored, so that Spark can split a component that holds much of the table when it is joined
+    smallest = stored(placed.groupBy("part").agg(F.min("doc_id").alias("component_id")))
     components = placed.join(smallest, "part").select("text_key", "component_id")
     found = rows.drop("registers").join(components, "text_key", "left").withColumn(
         "component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
