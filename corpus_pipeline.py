@@ -15,7 +15,7 @@ from opsight.llm.near_copies import near_copies
 from opsight.llm.pieces import encoded_texts, read_model
 from opsight.llm.quality import score_quality, train_quality
 from opsight.llm.secret_scan import redact_secrets
-from opsight.llm.tables import corpus_table, if_small
+from opsight.llm.tables import corpus_table, if_small, stored
 from opsight.session import fresh_path
 from opsight.sources.tables import write_table
 
@@ -29,9 +29,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies; documents without words are all kept.
 
-    Rows are told apart by their place in the stored table, as ids may be null or repeat.
+    Rows are told apart by numbers, as ids may be null or repeat. These are stored, as another
+    read of the table may be split, and so numbered, in another way.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     copies = near_copies(placed.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
     return placed.join(if_small(copies.select(F.col("doc_id").alias("_row"))), "_row", "left_anti").select(docs.columns)
 
