@@ -6,11 +6,15 @@ of five registers find candidates, the share of equal registers (less what chanc
 estimates their Jaccard similarity, and full shingle sets confirm it.
 
 Linked documents form components. A band's group is never expanded into all its pairs: its
-members are compared with one of them, then only what is still apart is compared further.
+members are compared with one of them, then only what is still apart is compared further. Where
+large groups stay apart, like texts filled from one template, their members are grouped anew by
+their rarest shingles, of which similar texts share some.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -29,6 +33,8 @@ FILL_ORDER = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS), (R
 MARGIN = 0.16  # estimates of 160 registers are off by 0.032 (standard deviation) near the threshold
 SMALL_GROUP = 16
 WORDS_CACHED = 500_000
+COUNTERS = 1 << 20  # shingles are ranked by counts that those with equal last bits share
+LEVELS = 3  # shingles that two texts of a large group have to share before they are compared
 
 
 class WordHashes(dict):
@@ -175,12 +181,78 @@ def next_pairs(apart: DataFrame, finish_small: bool) -> tuple[DataFrame, DataFra
             large.where(~F.array_contains("centres", F.col("node"))).select("key", "node", "reach"))
 
 
+def rare_first(sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``rare``, the rarest shingles of each set, in an order that is the same for all sets.
+
+    They are as many as a similar set may lack, and LEVELS more.
+    """
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                np.add.at(total, np.frombuffer(shingles, np.uint64) % COUNTERS, 1)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    slots = sets.select("shingles").mapInPandas(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[slots["slot"]] = slots["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    ends = np.arange(1, LEVELS, dtype=np.uint64)  # so that equal sets of fewer shingles share enough, too
+
+    @F.pandas_udf("array<long>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        out = []
+        for data in sets:
+            own = np.frombuffer(data, np.uint64)
+            ordered = own[np.lexsort((own, shared.value[own % COUNTERS]))]
+            out.append(np.append(ordered, ends)[:len(own) * (100 - percent) // 100 + LEVELS].view(np.int64))
+        return pd.Series(out)
+
+    return sets.withColumn("rare", rarest("shingles"))
+
+
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different parts that hold all similar ones; ``sets`` has node, part and shingles.
+
+    The smaller of two similar sets lacks at most (100 - percent) / (100 + percent) of its
+    shingles in the other, the larger one (100 - percent) / 100. So the first shingles they share
+    come after no more than these. Texts are grouped by the first one. A group is compared in
+    full, or grouped again by the next one where that makes fewer rows, up to LEVELS.
+    """
+    n = F.octet_length("shingles") / 8
+    texts = stored(rare_first(sets, percent).select(
+        "node", "part", "rare", n.cast("long").alias("n"), F.floor(n * (100 - percent) / (100 + percent)).alias("few"),
+        F.floor(n * (100 - percent) / 100).alias("many")))
+    keys, pairs = texts.select("node", F.lit(0).cast("long").alias("key"), F.lit(-1).alias("at")), None
+    for level in range(LEVELS):
+        # shingles passed over before place ``at`` are ``at`` less those shared
+        keys = (keys.join(texts, "node").select("*", F.posexplode("rare").alias("next", "shingle"))
+                .where((F.col("next") > F.col("at")) & (F.col("next") - level <= F.col("many")))
+                .select("node", "part", "n", F.xxhash64("key", "shingle").alias("key"), F.col("next").alias("at"),
+                        (F.col("next") - level).alias("passed"), (F.col("next") - level <= F.col("few")).alias("leads"),
+                        (F.col("many") + level + 1 - F.col("next")).alias("left")))
+        keys = stored(keys)
+        split = (F.count("*") * F.count_if("leads") > F.sum("left")) & F.lit(level < LEVELS - 1)
+        sizes = (keys.groupBy("key").agg(split.alias("split"), F.max("leads").alias("led"), F.min("part").alias("low"),
+                                         F.max("part").alias("high")).where("led and low < high").select("key", "split"))
+        keys = keys.join(sizes, "key")
+        whole = keys.where("not split")
+        a, b = (whole.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "part", "n", "passed", "leads")]) for x in "ab")
+        shared = F.least(F.col("n_a") - F.col("passed_a"), F.col("n_b") - F.col("passed_b"))  # at most
+        found = (a.where("leads_a").join(b, "key").where("part_a != part_b and (n_a < n_b or n_a = n_b and node_a < node_b)")
+                 .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
+                 .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+        pairs = found if pairs is None else pairs.union(found)
+        keys = keys.where("split").select("node", "key", "at")
+    return stored(pairs.distinct())
+
+
 def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
     """node and part of all texts with a confirmed link; None if there are none.
 
-    Goes on, with other centres, until a round links nothing new. A text that is like none of
-    its groups' centres then has its links, if any, through words that the centres lack; these
-    put it in small groups, which are compared in full.
+    Goes on, with other centres, while a tenth of the pairs compared are similar. What large
+    groups still hold apart is then compared by rare shingles, which finds every link among it.
     """
     groups, links, parts, turn = stored(with_reach(stored(groups_by_band(texts)))), None, None, 0
     while True:
@@ -193,6 +265,8 @@ def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent:
                                              F.array_distinct(centres).alias("centres"))
                   .where("low < high").drop("low", "high"))
         apart = stored(members.join(spread, "key"))
+        if apart.isEmpty():
+            return parts
         pairs, groups = next_pairs(apart, finish_small=turn > 0)
         if parts is not None:
             sides = [parts.select(F.col("node").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab"]
@@ -202,10 +276,19 @@ def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent:
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         sets = stored(shingles_of(docs, texts.join(nodes, "node"), shingle_words))
         found = stored(confirmed(pairs, sets, percent))
-        if found.isEmpty():
+        last = turn > 0 and 10 * found.count() < max(pairs.count(), 1)
+        if last:
+            rest = stored(apart.join(groups.select("key", "node"), ["key", "node"]).select("node", "part").distinct())
+            if not rest.isEmpty():
+                sets = stored(shingles_of(docs, texts.join(rest, "node"), shingle_words))
+                pairs = stored(likely(pairs_by_rare_shingles(sets.join(rest, "node"), percent), texts, percent))
+                found = found.union(stored(confirmed(pairs, sets, percent)))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            parts = stored(connected(links))
+        if last:
             return parts
-        links = found if links is None else links.union(found)
-        parts, turn = stored(connected(links)), turn + 1
+        turn += 1
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
