@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table, stored
+from opsight.llm.tables import corpus_table, if_small, stored
 
 ENDS = b".,;:?!\"'()"  # dropped from words; other marks keep a word apart from its clean form
 UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
@@ -136,18 +136,23 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
                   rounds: int = 2, sure: float = 0.97) -> QualityModel | None:
     """Fit the model on about ``sample_rows`` documents, chosen by a hash.
 
+    Up to half of them are labelled ones, so that few labels in a large corpus are all used.
     A document is good if ``quality`` is 1 and ``toxic`` is 0; if a document has several
     labels, the worst one counts. The ``n_words`` words that tell most about the label are
     used. A fourth of the labelled sample is held out to combine the views. Returns None if
-    the sample has no labelled document. Null texts count as empty.
+    no document is labelled. Null texts count as empty.
     """
-    share = min(1.0, sample_rows / max(docs.count(), 1))
+    def drawn(of: int):
+        share = min(1.0, sample_rows / 2 / max(of, 1))
+        return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40))
 
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(share * (1 << 20))
     verdicts = (labels.select("doc_id", "quality", "toxic").dropna().groupBy("doc_id")
                 .agg(F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")).alias("good")))
-    rows = stored(docs.where(chosen).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source")
-                       .join(verdicts, "doc_id", "left"))
+    verdicts = if_small(stored(verdicts))
+    n_labelled = docs.select("doc_id").join(verdicts, "doc_id").count()
+    columns = ["doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source", "good"]
+    others = docs.where(drawn(docs.count() - n_labelled)).join(verdicts, "doc_id", "left").where("good is null")
+    rows = stored(docs.where(drawn(n_labelled)).join(verdicts, "doc_id").select(columns).union(others.select(columns)))
 
     @F.pandas_udf("array<binary>")
     def words(texts: pd.Series) -> pd.Series:
