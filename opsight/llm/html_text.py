@@ -2,7 +2,8 @@
 
 Each block of text gives points to the elements above it, for its length and its commas, less
 for text inside links. The element with most points holds the article; siblings that score
-well are kept with it.
+well are kept with it. An article element, or a main one without articles, has the points of
+all its text in full, so it wins over its own parts but not over more text elsewhere.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ ol p pre section table ul""".split()),
 class Element:
     """An element that may hold blocks of text; inline elements are not kept."""
 
-    __slots__ = ("tag", "parent", "dropped", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "score", "whole", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.score, self.chars, self.linked = 0.0, 0, 0
+        self.score, self.whole, self.chars, self.linked = 0.0, 0.0, 0, 0
 
 
 def is_around(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
@@ -139,6 +140,7 @@ def score_tree(blocks: list[tuple[Element, str, int, int]]) -> dict[Element, Non
         while up is not None:
             holders[up] = None
             up.score += points * share
+            up.whole += points
             up.chars += len(text)
             up.linked += linked
             share, up = (share if up.tag in ("p", "li", "td", "tr", "pre", "blockquote") else share * 0.6), up.parent
@@ -158,6 +160,15 @@ def menus_left(blocks: list[tuple[Element, str, int, int]]) -> set[int]:
     return found
 
 
+def above(element: Element | None) -> list[Element]:
+    """The element and all that hold it."""
+    out = []
+    while element is not None:
+        out.append(element)
+        element = element.parent
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block, in page order.
 
@@ -174,8 +185,11 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     holders = score_tree(blocks)
-    own = [e for e in holders if e.tag == "article"] or [e for e in holders if e.tag == "main"] or list(holders)
-    best = max(own, key=lambda e: e.score * (1 - e.linked / e.chars))
+    marked = {e for e in holders if e.tag == "article"}
+    with_articles = {up for e in marked for up in above(e.parent)}
+    marked |= {e for e in holders if e.tag == "main" and e not in with_articles}
+    # of equal ones, the marked and then the outer one
+    best = max(holders, key=lambda e: ((e.whole if e in marked else e.score) * (1 - e.linked / e.chars), e in marked, e.chars))
     while best.tag in ("p", "li", "td", "tr", "h1", "h2", "h3") and best.parent in holders:
         best = best.parent
     kept = {best}
@@ -184,12 +198,10 @@ def main_text(html: str | None) -> str:
             if e.score >= 0.2 * best.score or e.tag in ("p", "h1", "h2") and best.tag not in ("article", "main"):
                 kept.add(e)
 
-    def inside(e: Element | None) -> bool:
-        while e is not None and e not in kept:
-            e = e.parent
-        return e is not None
-
-    return "\n".join(text for holder, text, _, _ in blocks if inside(holder))
+    # lists of links belong to the article inside it, but not where it is the page as a whole
+    whole_page = best.tag in ("", "html", "body")
+    return "\n".join(text for i, (holder, text, _, _) in enumerate(page.blocks)
+                     if not kept.isdisjoint(above(holder)) and (i not in menus or not whole_page and best in above(holder)))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
