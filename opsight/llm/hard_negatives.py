@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from opsight.llm.tables import stored
 
-BLOCK_ROWS, PACK_ROWS, LEAF_ROWS, CHILDREN = 8192, 256, 128, 8
+BLOCK_ROWS, PACK_ROWS, LEAF_ROWS, CHILDREN = 8192, 256, 256, 8
 GROUPS, SAMPLE_ROWS = 64, 4096  # upper balls at most, and the rows from which their centres are chosen
 
 BLOCK = ("ids array<long>, rows array<long>, labels array<long>, vectors array<double>, centres array<double>, "
@@ -68,60 +68,92 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, list[tuple[int, float, i
     return order, balls
 
 
-def product_bounds(products: np.ndarray, radii: np.ndarray, squares: float) -> tuple[np.ndarray, np.ndarray]:
-    """Least and highest inner product of a query with any member of each ball.
+def product_bounds(products: np.ndarray, radii: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and highest inner product of each query with any member of each ball, as queries by balls.
 
-    ``products`` are those with the centres; ``squares`` is the query's squared norm plus the common one.
+    ``products`` are those with the centres; ``squares`` holds each query's squared norm plus the common one.
     """
+    squares = squares[:, None]
     distance = np.sqrt(np.maximum(0, squares - 2 * products))
     slack = 1e-9 * squares + 1e-6  # rounding of distances and radii
     return ((squares - (distance + radii) ** 2) / 2 - slack,
             (squares - np.maximum(0, distance - radii) ** 2) / 2 + slack)
 
 
-class Block:
-    """The rows of one block with their tree."""
-
-    def __init__(self, packed: dict, width: int):
-        self.ids, self.rows, self.labels = packed["ids"], packed["rows"], packed["labels"]
-        self.vectors, self.centres = packed["vectors"].reshape(-1, width), packed["centres"].reshape(-1, width)
-        self.radii, self.children = packed["radii"], packed["children"].tolist()
-        self.firsts, self.lasts = packed["firsts"].tolist(), packed["lasts"].tolist()
-
-    def search(self, query: dict, square: float, same_label: bool, k: int) -> Iterator[tuple[int, int, int]]:
-        """(window, id, score) of the k best rows in each window of scores, ties to smaller ids."""
-        vector = np.zeros(self.vectors.shape[1])
-        vector[:len(query["vector"])] = query["vector"]
-        least, highest = product_bounds(self.centres @ vector, self.radii, vector @ vector + square)
-        least, highest = least.tolist(), highest.tolist()
-        windows = [[w["low"], w["high"], w["window"], []] for w in query["windows"]]
-        waiting = [(-highest[0], 0)]
-        while waiting:
-            bound, node = heappop(waiting)
-            open_windows = [w for w in windows if w[0] <= -bound and least[node] <= w[1]]
-            if not open_windows:
-                continue
-            if child := self.children[node]:
-                heappush(waiting, (max(bound, -highest[child]), child))
-                while self.lasts[child] < self.lasts[node]:
-                    child += 1
-                    heappush(waiting, (max(bound, -highest[child]), child))
-                continue
-            part = slice(self.firsts[node], self.lasts[node])
-            scores = self.vectors[part] @ vector
-            fits = ((self.labels[part] == query["label"]) == same_label) & (self.rows[part] != query["row"])
-            for window in open_windows:
-                low, high, _, best = window
-                found = np.flatnonzero(fits & (scores >= low) & (scores <= high))
-                if len(found):
-                    best += zip((-scores[found]).tolist(), self.ids[part][found].tolist())
-                    best.sort()
-                    del best[k:]
-                    if len(best) == k:
-                        window[0] = -best[-1][0]
-        for *_, number, best in windows:
-            for score, row_id in best:
-                yield number, row_id, int(-score)
+def padded(vectors, width: int) -> np.ndarray:
+    """Vectors as lines of a matrix; short ones are filled with zeros, which add nothing."""
+    out = np.zeros((len(vectors), width))
+    for line, vector in zip(out, vectors):
+        line[:len(vector)] = vector
+    return out
+
+
+class BestRows:
+    """The k best rows found so far in each window of each query, and what is still open."""
+
+    def __init__(self, queries: list[dict], k: int):
+        n_windows = max(len(q["windows"]) for q in queries)
+        self.low, self.high = np.full((len(queries), n_windows), np.inf), np.full((len(queries), n_windows), -np.inf)
+        for low, high, query in zip(self.low, self.high, queries):
+            low[:len(query["windows"])] = [w["low"] for w in query["windows"]]
+            high[:len(query["windows"])] = [w["high"] for w in query["windows"]]
+        self.k, self.slots, self.scores, self.ids = k, *(np.empty(0, t) for t in (np.int64, float, np.int64))
+
+    def open(self, least: np.ndarray, highest: np.ndarray) -> np.ndarray:
+        """Whether products between the bounds can fall in any window of each query."""
+        return ((highest[:, None] >= self.low) & (least[:, None] <= self.high)).any(1)
+
+    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take rows into the windows they fall in, and raise the windows to their k-th score."""
+        at, window = np.nonzero((scores[:, None] >= self.low[queries]) & (scores[:, None] <= self.high[queries]))
+        if not len(at):
+            return
+        slots = np.append(self.slots, queries[at] * self.low.shape[1] + window)
+        scores, ids = np.append(self.scores, scores[at]), np.append(self.ids, ids[at])
+        order = np.lexsort((ids, -scores, slots))
+        slots = slots[order]
+        rank = np.arange(len(slots)) - np.searchsorted(slots, slots)
+        kept = rank < self.k
+        self.slots, self.scores, self.ids = slots[kept], scores[order][kept], ids[order][kept]
+        full = rank[kept] == self.k - 1
+        self.low.ravel()[self.slots[full]] = self.scores[full]
+
+
+def search_block(packed: dict, queries: list[dict], width: int, square: float, same_label: bool, k: int) -> pd.DataFrame:
+    """The k best rows of a block in each window of each query, ties to smaller ids.
+
+    The queries of a pack go down the tree together, best ball first, and each leaves it at balls
+    that none of its windows reaches.
+    """
+    vectors, labels = padded([q["vector"] for q in queries], width), np.array([q["label"] for q in queries])
+    own = np.array([q["row"] for q in queries])
+    members, firsts, lasts = packed["vectors"].reshape(-1, width), packed["firsts"], packed["lasts"]
+    least, highest = product_bounds(vectors @ packed["centres"].reshape(-1, width).T, packed["radii"],
+                                    (vectors ** 2).sum(1) + square)
+    best = BestRows(queries, k)
+    waiting = [(0.0, 0, np.arange(len(queries)))]
+    while waiting:
+        _, node, asking = heappop(waiting)
+        asking = asking[best.open(least[:, node], highest[:, node])[asking]]
+        if not len(asking):
+            continue
+        if child := packed["children"][node]:
+            while True:
+                heappush(waiting, (-highest[asking, child].max(), int(child), asking))
+                if lasts[child] == lasts[node]:
+                    break
+                child += 1
+            continue
+        part = slice(firsts[node], lasts[node])
+        scores = vectors[asking] @ members[part].T
+        # most rows lie outside all windows of a query
+        query, row = np.nonzero((scores >= best.low[asking].min(1)[:, None]) & (scores <= best.high[asking].max(1)[:, None])
+                                & ((labels[asking][:, None] == packed["labels"][part]) == same_label)
+                                & (own[asking][:, None] != packed["rows"][part]))
+        best.add(asking[query], scores[query, row], packed["ids"][part][row])
+    query, window = np.divmod(best.slots, best.low.shape[1])
+    numbers = [queries[q]["windows"][w]["window"] for q, w in zip(query, window)]
+    return pd.DataFrame({"row": own[query], "window": numbers, "id": best.ids, "score": best.scores.astype(np.int64)})
 
 
 class CoverForest:
@@ -138,20 +170,14 @@ class CoverForest:
         self.width, self.square = max(1, measured[1] or 0), float(measured[2] or 0)
         width, square = self.width, self.square
 
-        def matrix(vectors) -> np.ndarray:
-            out = np.zeros((len(vectors), width))
-            for line, vector in zip(out, vectors):
-                line[:len(vector)] = vector
-            return out
-
         sample = [r["vector"] for r in rows.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_ROWS).select("vector").collect()]
-        points = even_norms(matrix(sample), square) if sample else np.zeros((1, width + 1))
+        points = even_norms(padded(sample, width), square) if sample else np.zeros((1, width + 1))
         chosen, _ = spread_centres(points, min(GROUPS, 1 + measured[0] // BLOCK_ROWS))
         self.centres = centres = points[chosen]
 
         @F.pandas_udf("struct<group:int,distance:double>")
         def nearest(vectors: pd.Series) -> pd.DataFrame:
-            raised = even_norms(matrix(vectors), square)
+            raised = even_norms(padded(vectors, width), square)
             squares = (raised ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * raised @ centres.T
             return pd.DataFrame({"group": squares.argmin(1), "distance": np.sqrt(np.maximum(0, squares.min(1)))})
 
@@ -165,7 +191,7 @@ class CoverForest:
         def planted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for group, part, members in batch.itertuples(index=False):
-                    vectors = matrix([m["vector"] for m in members])
+                    vectors = padded([m["vector"] for m in members], width)
                     order, balls = cover_tree(even_norms(vectors, square))
                     middle, radii, firsts, lasts, children = (np.array(x) for x in zip(*balls))
                     ids, numbers, labels = (np.array([m[c] for m in members])[order] for c in ("id", "row", "label"))
@@ -196,10 +222,7 @@ class CoverForest:
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for packed in batch.to_dict("records"):
-                    block = Block(packed, width)
-                    yield pd.DataFrame([(q["row"], *hit) for q in packed["queries"]
-                                        for hit in block.search(q, square, same_label, k)],
-                                       columns=["row", "window", "id", "score"])
+                    yield search_block(packed, packed["queries"], width, square, same_label, k)
 
         return (packs.join(self.blocks, ["group", "part"]).drop("group", "part")
                 .mapInPandas(found, "row long, window int, id long, score long"))
@@ -219,11 +242,10 @@ class CoverForest:
 
             @F.pandas_udf("array<int>")
             def reachable(vectors: pd.Series, own: pd.Series, windows: pd.Series) -> pd.Series:
+                queries = padded(vectors, width)
+                bounds = product_bounds(queries @ centres.T, radii, (queries ** 2).sum(1) + square)
                 out = []
-                for vector, home, wanted in zip(vectors, own, windows):
-                    query = np.zeros(width)
-                    query[:len(vector)] = vector
-                    least, highest = product_bounds(centres @ query, radii, query @ query + square)
+                for home, wanted, least, highest in zip(own, windows, *bounds):
                     meets = np.zeros(len(radii), bool)
                     for w in wanted:
                         meets |= (highest >= w["low"]) & (least <= w["high"])
