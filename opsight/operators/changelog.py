@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-STATE_COLUMNS = ["o_orderkey", "o_comment", "last_change_id", "changed_at", "is_live"]
+STATE_SCHEMA = T.StructType([
+    T.StructField("o_orderkey", T.LongType()), T.StructField("o_comment", T.StringType()),
+    T.StructField("last_change_id", T.LongType()), T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("is_live", T.BooleanType())])
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def merge_changes(changes: DataFrame, state: DataFrame | None = None) -> DataFra
         "o_orderkey", "o_comment", F.col("change_id").alias("last_change_id"), "changed_at",
         (F.col("action") == "INSERT").alias("is_live"))
     if state is not None:
-        incoming = incoming.unionByName(state.select(*STATE_COLUMNS))
+        incoming = incoming.unionByName(state.select(*STATE_SCHEMA.names))
     last = incoming.groupBy("o_orderkey").agg(
         F.max_by(F.struct("o_comment", "last_change_id", "changed_at", "is_live"), "last_change_id").alias("s"))
     return last.select("o_orderkey", "s.o_comment", "s.last_change_id", "s.changed_at", "s.is_live")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsight.functions.textmodels import CALL_METRICS
 from opsight.operators import calls as C
 
 BASE_INPUT = ["call_id", "call_start_ts", "agent_id", "call_type", "channel", "call_handle_type",
@@ -130,10 +131,20 @@ PAYLOAD_FIELDS = ["call_id", "agent_id", "year_month", "call_type", "channel", "
                   "km_time_sec", "hold_time_sec", "anomaly_score"]
 
 
-def anomaly_payloads(base: DataFrame) -> DataFrame:
-    """Each flagged call's metrics as a JSON object for an explanation prompt."""
+def usual_metrics(calls: DataFrame) -> dict[str, float]:
+    """The median of each time metric over the given calls; metrics without values are left out."""
+    medians = calls.agg(*[F.percentile_approx(m, 0.5).alias(m) for m in CALL_METRICS]).first()
+    return {m: float(v) for m, v in medians.asDict().items() if v}
+
+
+def anomaly_payloads(base: DataFrame, usual: dict[str, float] | None = None) -> DataFrame:
+    """Each flagged call's metrics as a JSON object for an explanation prompt.
+
+    With ``usual`` values given, each object holds them, too, for comparison.
+    """
     flagged = base.filter(F.col("pred_is_anomaly") == 1)
-    return flagged.select("call_id", F.to_json(F.struct(*PAYLOAD_FIELDS)).alias("payload"))
+    known = [F.struct(*[F.lit(v).alias(m) for m, v in usual.items()]).alias("usual")] if usual else []
+    return flagged.select("call_id", F.to_json(F.struct(*PAYLOAD_FIELDS, *known)).alias("payload"))
 
 
 def agent_month_stats(base: DataFrame) -> DataFrame:

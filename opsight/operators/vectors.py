@@ -1,7 +1,6 @@
 """Exact Euclidean distances and k-nearest search between a question set and a corpus.
 
-The question set is small by design; its row count is checked against ``max_broadcast``
-before it is broadcast, and a larger set is processed in hash chunks of about that size.
+Questions are broadcast in chunks of at most ``max_broadcast`` rows.
 Each corpus partition is then mapped with ``mapInPandas``: distances to every question
 are computed for a whole Arrow batch with numpy (in double precision), and for search
 only the k best rows per question leave the batch, so the final exact ranking shuffles
@@ -10,8 +9,8 @@ at most k rows per question per batch, never the question x corpus pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,16 +21,11 @@ from pyspark.sql import types as T
 MAX_BROADCAST = 10_000
 
 
-def _question_chunks(questions: DataFrame, max_broadcast: int):
-    """Question rows (id, vector) in chunks whose sizes are checked before collection."""
-    n = questions.count()
-    parts = max(1, math.ceil(n / max_broadcast))
-    for i in range(parts):
-        part = questions if parts == 1 else questions.filter(F.pmod(F.xxhash64("question_id"), F.lit(parts)) == i)
-        rows = part.collect()
-        if len(rows) > 2 * max_broadcast:
-            raise ValueError("question chunk exceeds its size bound")
-        yield [(r[0], None if r[1] is None else np.asarray(r[1], dtype=np.float64)) for r in rows]
+def _question_chunks(questions: DataFrame, max_broadcast: int) -> Iterator[list]:
+    """Question rows (id, vector) in lists of at most ``max_broadcast``; the driver holds one partition at a time."""
+    rows = questions.toLocalIterator()
+    while chunk := list(islice(rows, max_broadcast)):
+        yield [(r[0], None if r[1] is None else np.asarray(r[1], dtype=np.float64)) for r in chunk]
 
 
 def _mapper(bc, ckey: str, cvec: str, carry: list[str], k: int | None):
@@ -81,8 +75,6 @@ def _scan(questions: DataFrame, corpus: DataFrame, qkey: str, qvec: str, ckey: s
     src = corpus.select(ckey, cvec, *carry)
     out = None
     for chunk in _question_chunks(q, max_broadcast):
-        if not chunk:
-            continue
         bc = spark.sparkContext.broadcast(chunk)
         part = src.mapInPandas(_mapper(bc, ckey, cvec, carry, k), schema)
         out = part if out is None else out.unionByName(part)

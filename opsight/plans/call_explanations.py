@@ -12,14 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.textmodels import LocalTextBackend
+from opsight.functions.textmodels import EXPLAIN_INSTRUCTION, LocalTextBackend
 from opsight.operators import reports as R
 from opsight.operators import text as TX
 from opsight.session import data_path
 from opsight.sources.tables import append_table, read_table, write_table
 
-EXPLAIN_INSTRUCTION = ("You are a contact-centre quality analyst. In two sentences, explain why this call was "
-                       "flagged as anomalous and give one coaching suggestion for the agent. The call's metrics are given as JSON.")
 PATTERN_INSTRUCTION = ("You are a contact-centre operations lead. From these agent statistics for one month, name the "
                        "agents most at risk, the patterns behind their anomalies and the interventions to take.")
 

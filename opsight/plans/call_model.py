@@ -217,3 +217,21 @@ def model_agent_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def model_calltype_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest-predicted and true anomalies per month and call type."""
     return R.month_summary(_model_base(spark, tables_dir), "call_type")
+
+
+SCORED_CALL_COLUMNS = [
+    "call_id", "call_start_ts", "call_end_ts", "call_date", "year_month", "day_of_week", "hour_of_day", "agent_id",
+    "customer_id", "call_type", "call_handle_type", "channel", "agent_tenure_months", "handle_time_sec", "km_time_sec",
+    "after_call_work_sec", "hold_time_sec", "km_search_count", "km_articles_viewed", "is_resolved", "is_escalated",
+    "true_label_is_anomaly", "true_anomaly_reason", "pred_is_anomaly", "anomaly_score"]
+
+
+def scored_call_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every PROD call with all metrics, outcomes, labels and its forest score, published as the view ``scored_calls``."""
+    model = saved_model(spark, tables_dir)
+    calls, stored = read_table(spark, tables_dir, "calls"), spark.read.parquet(scored_path(spark, tables_dir))
+    prod = C.with_outcomes(C.with_end_time(C.with_calendar(C.split_calls(calls, "PROD")))).withColumnsRenamed(
+        {"is_anomaly": "true_label_is_anomaly", "anomaly_reason": "true_anomaly_reason"})
+    view = prod.join(all_scores(calls, stored, model), "call_id").select(*SCORED_CALL_COLUMNS)
+    view.createOrReplaceTempView("scored_calls")
+    return view

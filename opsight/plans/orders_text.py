@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.functions.textmodels import LocalTextBackend, local_backend
+from opsight.functions.textmodels import APOLOGY_INSTRUCTION, LocalTextBackend, local_backend
 from opsight.operators import changelog as CL
 from opsight.operators import text as TX
 from opsight.operators.vectors import nearest, pair_distances
@@ -33,19 +33,6 @@ def _log(spark, tables_dir):
 
 # ---------------------------------------------------------------- change log
 
-def incoming_orders_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current order table after applying the change log; stored with tombstones."""
-    state = CL.merge_changes(CL.distinct_changes(_log(spark, tables_dir)))
-    path = data_path(spark, tables_dir, "orders", "state")
-    write_table(state, path)
-    return CL.live_orders(spark.read.parquet(path))
-
-
-INCOMING_ORDERS_STATE_SQL = """WITH c AS (SELECT DISTINCT * FROM order_changes),
-l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY change_id DESC) = 1)
-SELECT o_orderkey, o_comment, change_id AS last_change_id, changed_at FROM l WHERE action = 'INSERT'"""
-
-
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.live_orders(CL.merge_changes(CL.distinct_changes(_log(spark, tables_dir))))
 
@@ -121,10 +108,11 @@ def retrieve(spark: SparkSession, kb: DataFrame, question: str, k: int, factory=
     return hits.select(F.col("rank").cast("int"), "o_orderkey", "order_text", "distance")
 
 
-def question_search(spark: SparkSession, tables_dir: str, question: str = "Which orders mention a late delivery?",
+def search_comments(spark: SparkSession, tables_dir: str, question: str = "Customer is angry about broken packaging",
                     k: int = 3, factory=local_backend) -> DataFrame:
-    """The k order comments nearest to a typed question, without a model's answer."""
-    return retrieve(spark, build_knowledge_base(spark, tables_dir, factory), question, k, factory)
+    """The k order comments nearest to a typed question; null and blank comments say nothing and take no part."""
+    entries = build_knowledge_base(spark, tables_dir, factory).where(F.col("order_text").rlike(r"(?U)\S"))
+    return retrieve(spark, entries, question, k, factory).withColumnRenamed("distance", "distance_score")
 
 
 def rag_answer(spark: SparkSession, tables_dir: str, question: str = "Which orders mention a late delivery?",
@@ -203,6 +191,18 @@ def comment_sentiment(spark: SparkSession, tables_dir: str, factory=local_backen
     return scored.withColumn("sentiment_label", TX.sentiment_label(F.col("sentiment_score")))
 
 
+def complaint_replies(spark: SparkSession, tables_dir: str, factory=local_backend) -> DataFrame:
+    """A polite apology for every order with a negative comment, drafted from that comment and stored, not sent."""
+    scored = current_orders(spark, tables_dir).select("o_orderkey", "o_comment",
+                                                      TX.sentiment(F.col("o_comment"), factory).alias("sentiment_score"))
+    scored = _store(spark, tables_dir, scored, "complaint_scores")  # so that only complaints go to the text model
+    complaints = scored.where(TX.sentiment_label(F.col("sentiment_score")) == "Negative")
+    drafts = TX.with_text_result(complaints.withColumn("r", TX.complete(TX.prompt(APOLOGY_INSTRUCTION, F.col("o_comment")), factory)),
+                                 "r", "draft_email")
+    drafts = drafts.withColumn("model_name", F.lit(TX.backend_name(factory)))
+    return _store(spark, tables_dir, drafts, "complaint_replies")
+
+
 def _long_comments(spark, tables_dir):
     return current_orders(spark, tables_dir).filter(F.char_length("o_comment") > 50)
 

@@ -9,10 +9,11 @@ from opsight.operators import changelog as CL
 from opsight.operators import text as TX
 from opsight.plans import orders_text as Q
 from opsight.sources.tables import read_table
+from opsight.streaming.orders import INCOMING_ORDERS_STATE_SQL, incoming_orders_state
 from tests.conftest import assert_same, rows_of_duck, duck
 
 CASES = [
-    (Q.incoming_orders_state, Q.INCOMING_ORDERS_STATE_SQL),
+    (incoming_orders_state, INCOMING_ORDERS_STATE_SQL),
     (Q.pending_rows, Q.PENDING_ROWS_SQL),
     (Q.vector_distances, Q.VECTOR_DISTANCES_SQL),
     (Q.semantic_search, Q.SEMANTIC_SEARCH_SQL),
@@ -105,9 +106,26 @@ def test_answers_of_several_questions_stay_readable(spark, odd_dir):
     assert one.count() == 1 and two.count() == 2
     row = two.where("rank = 1").first()
     assert "Use only the context" not in row.answer
-    found = Q.question_search(spark, odd_dir, "Who asks about an invoice?")
-    assert [r["rank"] for r in found.orderBy("rank").collect()] == [1, 2, 3]
-    assert found.where("rank = 1").first().o_orderkey == row.o_orderkey
+
+
+def test_search_leaves_out_blank_comments_and_finds_equal_ones_first(spark, odd_dir):
+    found = Q.search_comments(spark, odd_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in found] == [1, 2, 3] and all(r["order_text"].strip() for r in found)
+    assert [r["distance_score"] for r in found] == sorted(r["distance_score"] for r in found)
+    known = Q.current_orders(spark, odd_dir).where("length(trim(o_comment)) > 30").first()["o_comment"]
+    same = Q.search_comments(spark, odd_dir, known, k=1).first()
+    assert same["distance_score"] < 0.001 and same["order_text"].split() == known.split()
+
+
+def test_each_complaint_gets_an_apology_about_itself(spark, odd_dir):
+    replies = Q.complaint_replies(spark, odd_dir)
+    rows = {r["o_orderkey"]: r for r in replies.collect()}
+    negative = Q.comment_sentiment(spark, odd_dir).where("sentiment_label = 'Negative'").select("o_orderkey").collect()
+    assert replies.count() == len(rows) and set(rows) == {r[0] for r in negative} != set()
+    assert all(r["error"] is None and "sorry" in r["draft_email"] and r["model_name"] for r in rows.values())
+    first = next(iter(rows.values()))
+    quoted = first["draft_email"].split("\u201c")[1].split("\u201d")[0]
+    assert quoted.split()[0] in first["o_comment"] and first["draft_email"] != first["o_comment"]
 
 
 def test_embeddings_are_fixed_width_and_repeatable(spark, odd_dir):
@@ -142,6 +160,8 @@ def test_nearest_matches_brute_force(spark):
         for rank, (d, cid) in enumerate(cands[:5], start=1):
             assert got[(qid, rank)][0] == cid and abs(got[(qid, rank)][1] - d) < 1e-12
         assert not any(key[0] == qid and key[1] > len(cands[:5]) for key in got)
+    chunked = nearest(q, c, 5, "vec_id", "embedding", "vec_id", "embedding", max_broadcast=3)
+    assert {(r.question_id, r.rank): (r.vec_id, r.distance) for r in chunked.collect()} == got
     pairs = pair_distances(q, c, "vec_id", "embedding", "vec_id", "embedding")
     assert pairs.count() == len(qs) * len(corpus)
     assert pairs.filter("question_id = 2 and distance is not null").count() == 0
