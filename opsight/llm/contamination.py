@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table, if_small, stored
+from opsight.llm.tables import corpus_table, free_name, if_small, stored
 
 RADIUS = 24  # of 64 bits; similar windows at 0.8 differ in about 10, with a deviation of 3
 
@@ -103,8 +103,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    hit = benchmark_hits(docs, benchmark).select(F.col("text_key").alias("_hit")).distinct()
-    return docs.join(if_small(stored(hit)), F.xxhash64("text") == F.col("_hit"), "left_anti")
+    key = free_name(docs, "_hit")
+    hit = benchmark_hits(docs, benchmark).select(F.col("text_key").alias(key)).distinct()
+    return docs.join(if_small(stored(hit)), F.xxhash64("text") == F.col(key), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm.graph import connected
-from opsight.llm.tables import corpus_table, if_small, stored
+from opsight.llm.tables import corpus_table, discard, if_small, stored
 
 BANDS, BAND_ROWS, MANTISSA = 32, 5, 10
 REGISTERS = BANDS * BAND_ROWS
@@ -34,6 +34,7 @@ MARGIN = 0.16  # estimates of 160 registers are off by 0.032 (standard deviation
 SMALL_GROUP = 16
 WORDS_CACHED = 500_000
 COUNTERS = 1 << 20  # shingles are ranked by counts that those with equal last bits share
+ROW_COST = 20  # storing and regrouping one row takes as long as comparing this many pairs by their places
 LEVELS = 3  # shingles that two texts of a large group have to share before they are compared
 
 
@@ -218,13 +219,13 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     The smaller of two similar sets lacks at most (100 - percent) / (100 + percent) of its
     shingles in the other, the larger one (100 - percent) / 100. So the first shingles they share
     come after no more than these. Texts are grouped by the first one. A group is compared in
-    full, or grouped again by the next one where that makes fewer rows, up to LEVELS.
+    full, or grouped again by the next one where that is less work, up to LEVELS.
     """
     n = F.octet_length("shingles") / 8
     texts = stored(rare_first(sets, percent).select(
         "node", "part", "rare", n.cast("long").alias("n"), F.floor(n * (100 - percent) / (100 + percent)).alias("few"),
         F.floor(n * (100 - percent) / 100).alias("many")))
-    keys, pairs = texts.select("node", F.lit(0).cast("long").alias("key"), F.lit(-1).alias("at")), None
+    keys, pairs, steps = texts.select("node", F.lit(0).cast("long").alias("key"), F.lit(-1).alias("at")), None, [texts]
     for level in range(LEVELS):
         # shingles passed over before place ``at`` are ``at`` less those shared
         keys = (keys.join(texts, "node").select("*", F.posexplode("rare").alias("next", "shingle"))
@@ -233,7 +234,8 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                         (F.col("next") - level).alias("passed"), (F.col("next") - level <= F.col("few")).alias("leads"),
                         (F.col("many") + level + 1 - F.col("next")).alias("left")))
         keys = stored(keys)
-        split = (F.count("*") * F.count_if("leads") > F.sum("left")) & F.lit(level < LEVELS - 1)
+        steps.append(keys)
+        split = (F.count("*") * F.count_if("leads") > ROW_COST * F.sum("left")) & F.lit(level < LEVELS - 1)
         sizes = (keys.groupBy("key").agg(split.alias("split"), F.max("leads").alias("led"), F.min("part").alias("low"),
                                          F.max("part").alias("high")).where("led and low < high").select("key", "split"))
         keys = keys.join(sizes, "key")
@@ -245,7 +247,9 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                  .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         pairs = found if pairs is None else pairs.union(found)
         keys = keys.where("split").select("node", "key", "at")
-    return stored(pairs.distinct())
+    pairs = stored(pairs.distinct())
+    discard(*steps)
+    return pairs
 
 
 def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
@@ -254,7 +258,8 @@ def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     Goes on, with other centres, while a tenth of the pairs compared are similar. What large
     groups still hold apart is then compared by rare shingles, which finds every link among it.
     """
-    groups, links, parts, turn = stored(with_reach(stored(groups_by_band(texts)))), None, None, 0
+    banded = stored(groups_by_band(texts))
+    groups, links, parts, turn, steps = stored(with_reach(banded)), None, None, 0, [banded]
     while True:
         members = (groups.withColumn("part", F.col("node")) if parts is None else
                    groups.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node")))
@@ -265,6 +270,8 @@ def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent:
                                              F.array_distinct(centres).alias("centres"))
                   .where("low < high").drop("low", "high"))
         apart = stored(members.join(spread, "key"))
+        discard(*steps)  # what led to these groups
+        steps = [apart]
         if apart.isEmpty():
             return parts
         pairs, groups = next_pairs(apart, finish_small=turn > 0)
@@ -277,12 +284,15 @@ def linked_parts(docs: DataFrame, texts: DataFrame, shingle_words: int, percent:
         sets = stored(shingles_of(docs, texts.join(nodes, "node"), shingle_words))
         found = stored(confirmed(pairs, sets, percent))
         last = turn > 0 and 10 * found.count() < max(pairs.count(), 1)
+        discard(pairs, sets)
         if last:
             rest = stored(apart.join(groups.select("key", "node"), ["key", "node"]).select("node", "part").distinct())
             if not rest.isEmpty():
                 sets = stored(shingles_of(docs, texts.join(rest, "node"), shingle_words))
-                pairs = stored(likely(pairs_by_rare_shingles(sets.join(rest, "node"), percent), texts, percent))
+                candidates = pairs_by_rare_shingles(sets.join(rest, "node"), percent)
+                pairs = stored(likely(candidates, texts, percent))
                 found = found.union(stored(confirmed(pairs, sets, percent)))
+                discard(candidates, pairs, sets)
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             parts = stored(connected(links))

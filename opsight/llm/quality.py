@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.llm.tables import corpus_table, if_small, stored
@@ -93,9 +93,10 @@ class QualityModel:
     def scores(self, texts: list[str], langs: list, sources: list) -> tuple[np.ndarray, ...]:
         """Probability of a good document by the text, by the page and by both."""
         by_view = []
-        for view, seen in ((self.text, [text_view(t) for t in texts]),
-                           (self.page, [page_view(*x) for x in zip(texts, langs, sources)])):
-            by_view.append(view.logits([view.found(m) for m, _ in seen], np.array([n for _, n in seen])))
+        for view, seen in ((self.text, map(text_view, texts)), (self.page, map(page_view, texts, langs, sources))):
+            # one text's words at a time; of each, only the numbers of known marks are kept
+            marks, numbers = zip(*((view.found(m), n) for m, n in seen))
+            by_view.append(view.logits(marks, np.array(numbers)))
         both = by_view[0] * self.combined[0] + by_view[1] * self.combined[1] + self.combined[2]
         return *map(sigmoid, by_view), sigmoid(both)
 
@@ -142,6 +143,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     used. A fourth of the labelled sample is held out to combine the views. Returns None if
     no document is labelled. Null texts count as empty.
     """
+    docs = docs.select("doc_id", "text", "lang", "source")
+
     def drawn(of: int):
         share = min(1.0, sample_rows / 2 / max(of, 1))
         return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40))
@@ -197,28 +200,43 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     return QualityModel(*views, calibrated(logits, good[test]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.75) -> DataFrame:
-    """Add text_score, page_score, quality_score (probabilities of a good document) and accepted.
+SCORES = "struct<text_score:double,page_score:double,quality_score:double>"
 
-    Every row is scored on its whole text; a null text counts as empty. Without a model, scores
-    are null and all documents are accepted.
-    """
+
+def quality_scores(spark: SparkSession, model: QualityModel | None) -> Column:
+    """Scores of a row with text, lang and source: probabilities of a good document; null without a model."""
     if model is None:
-        empty = F.lit(None).cast("double")
-        return docs.withColumns({"text_score": empty, "page_score": empty, "quality_score": empty, "accepted": F.lit(True)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return F.lit(None).cast(SCORES)
+    shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("struct<text_score:double,page_score:double,quality_score:double>")
+    @F.pandas_udf(SCORES)
     def scored(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, langs, sources in batches:
             if len(texts):
-                found = shared.value.scores(list(texts), list(langs), list(sources))
+                found = shared.value.scores(texts, langs, sources)
                 yield pd.DataFrame(dict(zip(("text_score", "page_score", "quality_score"), found)))
 
-    out = docs.withColumn("_scores", scored(F.coalesce("text", F.lit("")), "lang", "source"))
-    for name in ("text_score", "page_score", "quality_score"):
-        out = out.withColumn(name, F.col(f"_scores.{name}"))
-    return out.withColumn("accepted", F.col("quality_score") >= threshold).drop("_scores")
+    return scored(F.coalesce("text", F.lit("")), "lang", "source")
+
+
+def is_accepted(scores: Column, threshold: float = 0.75) -> Column:
+    return F.coalesce(scores["quality_score"] >= threshold, F.lit(True))
+
+
+def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = 0.75) -> DataFrame:
+    """Add text_score, page_score, quality_score (probabilities of a good document) and accepted.
+
+    Every row is scored on its whole text; a null text counts as empty. Without a model, scores
+    are null and all documents are accepted. Columns that already have these names are replaced.
+    """
+    out = docs.withColumn("_scores", quality_scores(docs.sparkSession, model))
+    names = {name: F.col(f"_scores.{name}") for name in ("text_score", "page_score", "quality_score")}
+    return out.withColumns({**names, "accepted": is_accepted(F.col("_scores"), threshold)}).drop("_scores")
+
+
+def good_documents(docs: DataFrame, model: QualityModel | None, threshold: float = 0.75) -> DataFrame:
+    """The rows that the model accepts, with their own columns only; all of them without a model."""
+    return docs.where(is_accepted(quality_scores(docs.sparkSession, model), threshold))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

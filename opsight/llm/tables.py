@@ -28,11 +28,27 @@ def stored(df: DataFrame) -> DataFrame:
     """Write a frame as Parquet to the shared folder and read it from there.
 
     It is computed once, and no executor that is lost later takes part of it along. The files
-    go when the application ends.
+    go when the application ends, or earlier with :func:`discard`.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "steps")
     df.write.parquet(path)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out.stored_at = location
+    return out
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files of frames made by :func:`stored` that nothing will read again."""
+    for frame in frames:
+        frame.stored_at.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(frame.stored_at, True)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as make it differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
