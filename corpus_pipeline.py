@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from opsight.llm.contamination import without_benchmark
 from opsight.llm.near_copies import near_copies
 from opsight.llm.pieces import encoded_texts, read_model
-from opsight.llm.quality import score_quality, train_quality
+from opsight.llm.quality import good_documents as accepted_documents
+from opsight.llm.quality import train_quality
 from opsight.llm.secret_scan import redact_secrets
-from opsight.llm.tables import corpus_table, if_small, stored
+from opsight.llm.tables import corpus_table, free_name, if_small, stored
 from opsight.session import fresh_path
 from opsight.sources.tables import write_table
 
@@ -23,7 +24,7 @@ from opsight.sources.tables import write_table
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train_quality(docs, corpus_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where("accepted").select(docs.columns)
+    return accepted_documents(docs, model)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,9 +33,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Rows are told apart by numbers, as ids may be null or repeat. These are stored, as another
     read of the table may be split, and so numbered, in another way.
     """
-    placed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    copies = near_copies(placed.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
-    return placed.join(if_small(copies.select(F.col("doc_id").alias("_row"))), "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "_row")
+    placed = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    copies = near_copies(placed.select(F.col(row).alias("doc_id"), "text")).where("not kept")
+    return placed.join(if_small(copies.select(F.col("doc_id").alias(row))), row, "left_anti").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
