@@ -32,7 +32,7 @@ STARTS = np.arange(REGISTERS, dtype=np.uint64) * RANGE
 FILL_ORDER = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS), (REGISTERS, 1)), axis=1)
 MARGIN = 0.16  # estimates of 160 registers are off by 0.032 (standard deviation) near the threshold
 SMALL_GROUP = 16
-WORDS_CACHED = 500_000
+WORDS_CACHED = 100_000
 COUNTERS = 1 << 20  # shingles are ranked by counts that those with equal last bits share
 ROW_COST = 20  # storing and regrouping one row takes as long as comparing this many pairs by their places
 LEVELS = 3  # shingles that two texts of a large group have to share before they are compared

@@ -28,7 +28,7 @@ from opsight.llm.tables import corpus_table
 
 SPACE = "▁"
 LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?!{SPACE})[\W\d_¹²³]"
-CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 200_000, 48, 64
+CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 100_000, 48, 64
 Path = tuple[int, int]  # where the last piece before a boundary starts, and its id
 
 
