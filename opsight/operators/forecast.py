@@ -10,7 +10,7 @@ small table that predicts any horizon.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Z95 = 1.959963984540054
@@ -73,12 +73,40 @@ def fit(series: DataFrame, key: str = "series_key", date_col: str = "ship_date",
         "sigma", "last_date", "n_obs")
 
 
+def forecast_columns() -> list[Column]:
+    """forecast, lower and upper for the date ``ds`` of rows that hold their series' model."""
+    point = (F.col("intercept") + F.col("slope") * _x("ds") + F.element_at(F.col("weekday_effect"), _dow("ds") + 1))
+    return [point.alias("forecast"), (point - Z95 * F.col("sigma")).alias("lower"), (point + Z95 * F.col("sigma")).alias("upper")]
+
+
 def predict(model: DataFrame, horizon: int = 10) -> DataFrame:
     """Forecast the ``horizon`` days after each series' last observed date, with 95% bounds."""
     days = model.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "ds", F.date_add(F.col("last_date"), F.col("h")))
-    point = (F.col("intercept") + F.col("slope") * _x("ds")
-             + F.element_at(F.col("weekday_effect"), _dow("ds") + 1))
-    out = days.withColumn("forecast", point)
-    return out.select("series_key", "ds", "forecast", (F.col("forecast") - Z95 * F.col("sigma")).alias("lower"),
-                      (F.col("forecast") + Z95 * F.col("sigma")).alias("upper"))
+    return days.select("series_key", "ds", *forecast_columns())
+
+
+def backtest(series: DataFrame, horizon: int = 10, folds: int = 3) -> DataFrame:
+    """Forecasts of days held out, each from a model of the days before them only.
+
+    Fold 1 holds out the last ``horizon`` calendar days of a series, fold 2 those before, and so on.
+    Each series and fold is a series of its own for the fit, so all are fitted in one pass. Returns
+    series_key, fold, ds, actual, forecast, lower and upper; forecasts are null with fewer than two
+    earlier days.
+    """
+    observed = series.where(F.col("total_quantity").isNotNull() & F.col("ship_date").isNotNull())
+    last = observed.groupBy("series_key").agg(F.max("ship_date").alias("last"))
+    placed = observed.join(last, "series_key").withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds)))).select(
+        F.struct("series_key", "fold").alias("key"), F.col("ship_date").alias("ds"), F.col("total_quantity").alias("actual"),
+        F.date_sub("last", F.col("fold") * F.lit(horizon)).alias("known"))
+    models = fit(placed.where("ds <= known"), "key", "ds", "actual").where("n_obs >= 2")
+    held_out = placed.where(F.col("ds").between(F.date_add("known", 1), F.date_add("known", horizon)))
+    return held_out.join(models, held_out["key"] == models["series_key"], "left").select(
+        "key.series_key", "key.fold", "ds", "actual", *forecast_columns())
+
+
+def forecast_accuracy(tested: DataFrame) -> DataFrame:
+    """Mean absolute error and the share of days within the interval, per series."""
+    within = F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")
+    return tested.where("forecast is not null").groupBy("series_key").agg(
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mean_absolute_error"), F.avg(within).alias("interval_coverage"))

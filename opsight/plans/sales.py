@@ -31,3 +31,12 @@ def forecast_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sales_forecast(spark: SparkSession, tables_dir: str, horizon: int = 10) -> DataFrame:
     """The next ``horizon`` days of every series with 95% intervals."""
     return FC.predict(forecast_fit(spark, tables_dir), horizon)
+
+
+def daily_sales_backtest(spark: SparkSession, tables_dir: str, horizon: int = 10, folds: int = 3) -> DataFrame:
+    """Forecasts of held-out days beside what was sold; the accuracy of each series is stored with them."""
+    path = data_path(spark, tables_dir, "sales", "backtest")
+    write_table(FC.backtest(daily_sales(spark, tables_dir), horizon, folds), f"{path}/days")
+    tested = spark.read.parquet(f"{path}/days")
+    write_table(FC.forecast_accuracy(tested), f"{path}/accuracy")
+    return tested
