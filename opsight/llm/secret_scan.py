@@ -2,21 +2,23 @@
 
 A key or password is random, so it adds nearly all its information to a compressed text, while
 names and words repeat what the surrounding text and common identifiers hold. Each candidate
-near a telling word is measured by the bytes it adds to its surroundings, compressed with a
-dictionary of identifiers.
+before or after a telling word is measured by the bytes it adds to its surroundings, compressed
+with a dictionary of identifiers.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table
+from opsight.llm.tables import corpus_table, free_name
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -27,8 +29,10 @@ SENSITIVE = ("passw", "pwd", "secret", "token", "key", "auth", "bearer", "creden
              "session", "cookie", "akia")
 CONTEXT = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 VALUE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-NEAR, AROUND = 80, 300  # characters: from a telling word to a candidate, and of context on each side
-NOVEL_BITS = 3.6  # bits that a character of a secret adds at least; random hex digits add 4, words 2 to 3
+NEAR, AROUND = 80, 300  # characters: between a telling word and a candidate, and of context on each side
+# bits that a character of a secret adds at least: one of letters and digits, and one of either alone, as rare long
+# words add up to 6
+MIXED_BITS, PLAIN_BITS = 3.6, 7.0
 IDENTIFIERS = """abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000 11111111 12345678 deadbeef
 access_token refresh_token client_secret client_id api_key apikey secret_key private_key public_key password username
 authorization Bearer session_id cookie signature credentials connection_string localhost example placeholder changeme
@@ -64,16 +68,16 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
         return spans
     spans += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
-    found = set()
-    for word in CONTEXT.finditer(text):
-        for m in VALUE.finditer(text, word.start(), word.end() + NEAR):
-            value_end = VALUE.match(text, m.start()).end()  # the stretch may end inside a value
-            found.add((m.start(), value_end))
-    for start, end in found:
-        value = text[start:end]
-        if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                and not any(s < end and start < e for s, e, _ in spans)
-                and novelty.bits(text, start, end) >= NOVEL_BITS):
+    spans.sort()
+    starts, farthest = [s for s, _, _ in spans], list(accumulate((e for _, e, _ in spans), max))
+    telling = [word.start() for word in CONTEXT.finditer(text)]
+    for found in VALUE.finditer(text):
+        start, end = found.span()
+        word, before = bisect_left(telling, start - NEAR), bisect_left(starts, end)
+        if word == len(telling) or telling[word] >= end + NEAR or before and farthest[before - 1] > start:
+            continue
+        mixed = any(c.isdigit() for c in found[0]) and any(c.isalpha() for c in found[0])
+        if novelty.bits(text, start, end) >= (MIXED_BITS if mixed else PLAIN_BITS):
             spans.append((start, end, 3))
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
@@ -92,7 +96,8 @@ def redacted(text: str, spans: list[tuple[int, int, int]], mark: str = "[SECRET]
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets`` to each row: an array of (kind, start, end) in code points, by start.
 
-    Whole texts are scanned. A null or empty text gives an empty array.
+    Whole texts are scanned. A null or empty text gives an empty array. A column ``secrets`` that
+    the rows have already is replaced.
     """
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -115,11 +120,12 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield texts.map(lambda t: redacted(t, find_secrets(t, novelty)) if t else t)
 
-    cleaned = docs.withColumn("_clean", clean("text"))
-    changed = ~F.col("_clean").eqNullSafe(F.col("text"))
+    new = free_name(docs, "_clean")
+    cleaned = docs.withColumn(new, clean("text"))
+    changed = ~F.col(new).eqNullSafe(F.col("text"))
     return cleaned.select(*[
-        F.col("_clean").alias("text") if c == "text" else
-        F.when(changed, F.char_length("_clean")).otherwise(F.col("n_chars")).cast(kind).alias("n_chars")
+        F.col(new).alias("text") if c == "text" else
+        F.when(changed, F.char_length(new)).otherwise(F.col("n_chars")).cast(kind).alias("n_chars")
         if c == "n_chars" else F.col(f"`{c}`") for c, kind in docs.dtypes])
 
 
