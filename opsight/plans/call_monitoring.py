@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import calls as C
+from opsight.operators import workload
 from opsight.operators.drift import departures_from_mix, distribution_drift
 from opsight.sources.tables import read_table
 
@@ -58,3 +59,34 @@ g AS (SELECT ym, agent_id, a, count(*) AS n, sum(x) AS o, sum(m) AS e, sum(v) AS
 SELECT ym AS year_month, agent_id, a AS anomaly_type, n AS calls, o AS observed, e AS expected,
   CASE WHEN v > 1e-12 THEN (o - e) / sqrt(v) END AS z_score,
   CASE WHEN v > 1e-12 AND abs((o - e) / sqrt(v)) > 3 THEN 1 ELSE 0 END AS is_anomaly FROM g"""
+
+
+def concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many calls are in progress at once per channel and hour, to plan how many agents are needed."""
+    calls = C.distinct_calls(read_table(spark, tables_dir, "calls"), ["channel", "call_start_ts", "handle_time_sec", "after_call_work_sec"])
+    return workload.concurrent_calls(C.with_end_time(calls))
+
+
+CONCURRENT_CALLS_SQL = """WITH c AS (SELECT DISTINCT call_id, channel, call_start_ts AS s, call_start_ts
+    + to_seconds(CAST(round(CAST(handle_time_sec AS DECIMAL(14,2)) + after_call_work_sec, 0) AS BIGINT)) AS e FROM calls),
+h AS (SELECT *, unnest(generate_series(date_trunc('hour', s), e, INTERVAL 1 HOUR)) AS h FROM c WHERE e > s),
+p AS (SELECT channel, h, greatest(s, h) AS s, least(e, h + INTERVAL 1 HOUR) AS e FROM h WHERE h < e),
+n AS (SELECT a.channel, a.h, a.s, count(*) AS n FROM (SELECT DISTINCT channel, h, s FROM p) a
+  JOIN p b ON a.channel IS NOT DISTINCT FROM b.channel AND a.h = b.h AND b.s <= a.s AND a.s < b.e GROUP BY ALL),
+m AS (SELECT channel, h, sum(epoch_us(e) - epoch_us(s)) / 3.6e9 AS mean FROM p GROUP BY ALL)
+SELECT m.channel, m.h AS hour_start, max(n.n) AS peak_calls, m.mean AS mean_calls
+FROM m JOIN n ON m.channel IS NOT DISTINCT FROM n.channel AND m.h = n.h GROUP BY m.channel, m.h, m.mean"""
+
+
+def repeated_escalations(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Customers whose calls escalate again and again within days, for supervisors to follow up."""
+    calls = C.distinct_calls(read_table(spark, tables_dir, "calls"), ["customer_id", "agent_id", "call_start_ts", "call_handle_type"])
+    return workload.repeated_escalations(calls, days)
+
+
+REPEATED_ESCALATIONS_SQL = """WITH c AS (SELECT DISTINCT call_id, customer_id, agent_id, call_start_ts AS s FROM calls
+  WHERE call_handle_type = 'ESCALATED' AND customer_id IS NOT NULL AND call_start_ts IS NOT NULL),
+g AS (SELECT *, coalesce(s > lag(s) OVER w + INTERVAL 7 DAY, true) AS new FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY s, call_id)),
+n AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY customer_id ORDER BY s, call_id) AS series FROM g)
+SELECT customer_id, min(s) AS first_call_ts, max(s) AS last_call_ts, count(*) AS escalations, count(DISTINCT agent_id) AS agents,
+  list(call_id ORDER BY s, call_id) AS call_ids FROM n GROUP BY customer_id, series HAVING count(*) > 1"""

@@ -274,7 +274,8 @@ UNION ALL SELECT 'telemetry', CAST((SELECT count(*) FROM telemetry) AS BIGINT),
 UNION ALL SELECT 'claims', CAST((SELECT count(*) FROM claims) AS BIGINT), CAST((SELECT count(*) FROM sc) AS BIGINT)"""
 
 
-def _model_frame(spark, tables_dir):
+def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All readings with model features, the ever-claimed flag and their split, stored once."""
     frame = training_frame(spark, tables_dir)
     split = W.train_test_split(frame, 0.2, 42)
     path = data_path(spark, tables_dir, "warranty", "split_frame")
@@ -284,7 +285,7 @@ def _model_frame(spark, tables_dir):
 
 def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the 100-tree failure classifier on the 80% split and predict the 20% hold-out."""
-    data = _model_frame(spark, tables_dir)
+    data = model_frame(spark, tables_dir)
     train = FM.complete_rows(data.filter(F.col("split") == "train"))
     model = FM.train(train)
     model.write().overwrite().save(data_path(spark, tables_dir, "warranty", "rf_model"))
@@ -296,7 +297,7 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warranty_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on 80%, report on the hold-out, score every reading, store predictions."""
-    data = _model_frame(spark, tables_dir)
+    data = model_frame(spark, tables_dir)
     model = FM.train(FM.complete_rows(data.filter(F.col("split") == "train")))
     model.write().overwrite().save(data_path(spark, tables_dir, "warranty", "rf_model"))
     test = FM.score(model, FM.complete_rows(data.filter(F.col("split") == "test")), "failure_probability")
