@@ -116,7 +116,7 @@ def _mean_vector(vectors: DataFrame):
 
 
 def word_polarity(texts: DataFrame, text_col: str, positive: list[str], negative: list[str], reach: int = 5,
-                  error: float = 1e-10) -> DataFrame:
+                  error: float = 2.5e-10) -> DataFrame:
     """How positive (1) or negative (-1) each word sounds, spread from a few seed words: word, polarity.
 
     Every other word has half the mean polarity of the words near it. Each step of the spread halves the
@@ -127,14 +127,15 @@ def word_polarity(texts: DataFrame, text_col: str, positive: list[str], negative
     pairs = near_pairs(texts, text_col, reach).where(~F.col("word").isin([*positive, *negative]))
     totals = pairs.groupBy("word").agg(F.sum("n").alias("total"))
     shares = _stored(pairs.join(totals, "word").select("word", "near", (F.col("n") / F.col("total") / 2).alias("share")))
-    polarity = vocabulary.select("word", F.coalesce(seeds, F.lit(0.0)).alias("polarity"))
+    fixed = _stored(vocabulary.select("word", seeds.alias("polarity")).where("polarity is not null"))
+    polarity = fixed
     for _ in range(math.ceil(-math.log2(error) / STEPS_A_JOB)):
         for _ in range(STEPS_A_JOB):
-            spread = shares.join(polarity.where("polarity != 0").select(F.col("word").alias("near"), "polarity"), "near").groupBy("word").agg(
-                F.sum(F.col("share") * F.col("polarity")).alias("spread"))
-            polarity = vocabulary.join(spread, "word", "left").select("word", F.coalesce(seeds, "spread", F.lit(0.0)).alias("polarity"))
+            near = polarity.select(F.col("word").alias("near"), "polarity")
+            polarity = shares.join(near, "near").groupBy("word").agg(
+                F.sum(F.col("share") * F.col("polarity")).alias("polarity")).union(fixed)
         polarity = _stored(polarity)
-    return polarity
+    return vocabulary.join(polarity, "word", "left").select("word", F.coalesce("polarity", F.lit(0.0)).alias("polarity"))
 
 
 def score_texts(texts: DataFrame, key: str, text_col: str, polarity: DataFrame) -> DataFrame:
