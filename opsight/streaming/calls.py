@@ -96,5 +96,7 @@ def score_and_explain_calls(spark: SparkSession, tables_dir: str, factory=local_
     query = start_explaining(spark, source_path(tables_dir, "calls"), model, f"{root}/scored", f"{root}/explanations",
                              f"{root}/checkpoint", usual, factory, schedule)
     await_query(query, schedule)
-    scored = read_output(spark, f"{root}/scored", "call_id bigint, pred_is_anomaly int, anomaly_score double")
-    return scored.join(read_output(spark, f"{root}/explanations", EXPLANATION_SCHEMA), "call_id", "left")
+    # both tables also have their batch's number as a column once a batch was stored
+    scored = read_output(spark, f"{root}/scored", SCORED_SCHEMA).select("call_id", "pred_is_anomaly", "anomaly_score")
+    explained = read_output(spark, f"{root}/explanations", EXPLANATION_SCHEMA).drop("batch_id")
+    return scored.join(explained, "call_id", "left")

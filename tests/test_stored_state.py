@@ -93,6 +93,17 @@ def test_a_reply_that_keeps_failing_is_stored_as_null(spark, odd_dir, tmp_path):
     assert rows.count() == rows.where("anomaly_explanation is null and explanation_ts is not null").count() > 0
 
 
+def test_calls_and_their_explanations_can_be_stored_as_one_table(spark, odd_dir, tmp_path):
+    for run in range(2):  # the second run is a restart with nothing new
+        SC.score_and_explain_calls(spark, odd_dir).write.parquet(str(tmp_path / str(run)))
+    rows = spark.read.parquet(str(tmp_path / "1"))
+    assert rows.dtypes == [("call_id", "bigint"), ("pred_is_anomaly", "int"), ("anomaly_score", "double"),
+                           ("explanation_ts", "timestamp_ntz"), ("model_name", "string"), ("anomaly_explanation", "string")]
+    calls = spark.read.parquet(f"{odd_dir}/calls.parquet").select("call_id").distinct().count()
+    assert rows.count() == rows.select("call_id").distinct().count() == calls == spark.read.parquet(str(tmp_path / "0")).count()
+    assert rows.where("(pred_is_anomaly = 1) <> (anomaly_explanation is not null)").count() == 0
+
+
 def test_call_view_holds_every_late_call_once(spark, odd_dir):
     view = scored_call_view(spark, odd_dir)
     late = spark.read.parquet(f"{odd_dir}/calls.parquet").where("call_start_ts >= '2024-11-01' or call_start_ts is null")
