@@ -1,9 +1,10 @@
 """Exact top-k search by inner product with a table of pivot distances.
 
-For any pivot p, |d(q, p) - d(x, p)| is at most d(q, x). The largest such difference over many
-pivots bounds the distance from below, and so the inner product (|q|^2 + |x|^2 - d(q, x)^2) / 2
-from above. Candidates are evaluated in the order of their bounds until no bound reaches the
-k-th best score found.
+For any pivot p, |d(q, p) - d(x, p)| is at most d(q, x). Rows that lie alike to the pivots form a
+cell, which has a nearest and a farthest distance to each. How far a query lies outside of these
+bounds its distance to the cell from below, and so the inner product
+(|q|^2 + |x|^2 - d(q, x)^2) / 2 from above. Cells are evaluated in the order of their bounds, each
+for those queries whose k-th best score found so far is no higher.
 """
 
 from __future__ import annotations
@@ -15,17 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsight.llm.tables import corpus_table
+from opsight.llm.tables import corpus_table, stored
 
-BLOCK_ROWS, QUERY_ROWS, PIVOTS, STEP = 8192, 512, 32, 64
+BLOCK_BYTES, QUERY_ROWS, PIVOTS, CELL_ROWS = 1 << 24, 1024, 32, 512
 
 
-def packed(rows: DataFrame, size: int) -> DataFrame:
-    """Gather (id, vector) rows in blocks of about ``size`` by a hash of the id.
-
-    The number of blocks follows the row count, so no block grows with the table.
-    """
-    blocks = max(1, -(-rows.count() // size))
+def packed(rows: DataFrame, blocks: int) -> DataFrame:
+    """Gather (id, vector) rows in so many blocks by a hash."""
     return (rows.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int"))
             .groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("members")))
 
@@ -44,20 +41,40 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def best_of_block(query: np.ndarray, own_id: int, ids: np.ndarray, rows: np.ndarray, bounds: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best rows, ties to smaller ids, evaluated in the order of bounds."""
-    order = np.argsort(-bounds, kind="stable")
-    order = order[ids[order] != own_id]
-    best_ids, best = np.empty(0, np.int64), np.empty(0)
-    for start in range(0, len(order), STEP):
-        if len(best) == k and bounds[order[start]] < best[-1]:
-            break
-        step = order[start:start + STEP]
-        best_ids, best = np.append(best_ids, ids[step]), np.append(best, rows[step] @ query)
-        top = np.lexsort((best_ids, -best))[:k]
-        best_ids, best = best_ids[top], best[top]
-    return best_ids, best
+def cell_bounds(queries: np.ndarray, to_pivots: np.ndarray, near: np.ndarray, far: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Highest inner product that each query can have with any row of each cell."""
+    outside = np.zeros((len(queries), len(norms)))
+    for distance, nearest, farthest in zip(to_pivots.T, near.T, far.T):
+        np.maximum(outside, np.maximum(nearest - distance[:, None], distance[:, None] - farthest), out=outside)
+    squares = (queries * queries).sum(1)[:, None] + norms
+    return (squares - outside ** 2) / 2 + 1e-9 * squares + 1e-6  # rounding of the distances
+
+
+def best_of_block(queries: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, rows: np.ndarray, bounds: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of the query, id and score of the k best rows of each query, ties to smaller ids."""
+    at, found, best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    kth = np.full(len(queries), -np.inf)
+    for cell in np.argsort(-bounds.max(0), kind="stable"):
+        asking = np.flatnonzero(bounds[:, cell] >= kth)
+        if not len(asking):
+            continue
+        part = slice(cell * CELL_ROWS, (cell + 1) * CELL_ROWS)
+        scores = queries[asking] @ rows[part].T
+        scores[own_ids[asking][:, None] == ids[part]] = -np.inf
+        least = kth[asking]
+        if least.min() == -np.inf and scores.shape[1] > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        if not len(query):
+            continue
+        at, found, best = np.append(at, asking[query]), np.append(found, ids[part][row]), np.append(best, scores[query, row])
+        order = np.lexsort((found, -best, at))
+        at, found, best = at[order], found[order], best[order]
+        rank = np.arange(len(at)) - np.searchsorted(at, at)
+        kth[at[rank == k - 1]] = best[rank == k - 1]
+        at, found, best = (x[rank < k] for x in (at, found, best))
+    return at, found, best
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
@@ -68,36 +85,47 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     the id and the score, ties going to smaller ids. Rows with the query's own id aren't its
     candidates; repeated rows count once; rows with a null id or vector take no part; a table
     with one row or none gives no result. Queries are dealt out in packs that meet each block
-    of rows, so neither side has to fit in one task.
+    of rows, so neither side has to fit in one task or in the driver.
     """
-    rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-                           is_query.alias("asks"))
-            .where("id is not null and vector is not null").distinct())
+    rows = stored(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+                                 is_query.alias("asks"))
+                  .where("id is not null and vector is not null").distinct())
     pivots = rows.orderBy(F.xxhash64("id", "vector"), "id").limit(PIVOTS).collect()
     if not pivots:
         return rows.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
-    width = max(1, rows.agg(F.max(F.size("vector"))).first()[0])
+    n_rows, n_queries, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
+    width = max(1, width)
     _, pivot_rows = matrix([{"id": i, "vector": p["vector"]} for i, p in enumerate(pivots)], width)
-    blocks = packed(rows.select("id", "vector"), BLOCK_ROWS)
-    n_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    asked = (packed(rows.where("asks").select("id", "vector"), QUERY_ROWS)
+    n_blocks = -(-n_rows * width * 8 // BLOCK_BYTES)
+
+    def celled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, members in zip(batch["block"], batch["members"]):
+                ids, data = matrix(members, width)
+                table = distances(data, pivot_rows)
+                order = np.lexsort((table.min(1), table.argmin(1)))
+                starts = np.arange(0, len(ids), CELL_ROWS)
+                yield pd.DataFrame([{
+                    "block": block, "ids": ids[order], "vectors": data[order].ravel(),
+                    "near": np.minimum.reduceat(table[order], starts).ravel(), "far": np.maximum.reduceat(table[order], starts).ravel(),
+                    "norms": np.maximum.reduceat((data * data).sum(1)[order], starts)}])
+
+    blocks = packed(rows.select("id", "vector"), n_blocks).mapInPandas(
+        celled, "block int, ids array<long>, vectors array<double>, near array<double>, far array<double>, norms array<double>")
+    asked = (packed(rows.where("asks").select("id", "vector"), max(1, -(-n_queries // QUERY_ROWS)))
              .select(F.col("members").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for members, queries in zip(batch["members"], batch["queries"]):
-                ids, data = matrix(members, width)
+            for queries, ids, data, near, far, norms in batch.itertuples(index=False):
                 query_ids, asked_rows = matrix(queries, width)
-                of_rows, of_queries = distances(data, pivot_rows), distances(asked_rows, pivot_rows)
-                norms = (data * data).sum(1)
-                for query_id, query, to_pivots in zip(query_ids, asked_rows, of_queries):
-                    nearest = np.abs(of_rows - to_pivots).max(1)
-                    bounds = (norms + query @ query - nearest ** 2) / 2
-                    bounds += 1e-9 * (norms + query @ query) + 1e-6  # rounding of the distances
-                    found, scores = best_of_block(query, query_id, ids, data, bounds, k)
-                    yield pd.DataFrame({"query_id": query_id, id_col: found, "score": scores.astype(np.int64)})
-
-    found = asked.join(blocks, "block").select("members", "queries").mapInPandas(
+                near, far = (x.reshape(-1, len(pivot_rows)) for x in (near, far))
+                bounds = cell_bounds(asked_rows, distances(asked_rows, pivot_rows), near, far, norms)
+                at, found, scores = best_of_block(asked_rows, query_ids, ids, data.reshape(-1, width), bounds, k)
+                yield pd.DataFrame({"query_id": query_ids[at], id_col: found, "score": scores.astype(np.int64)})
+
+    # Spark takes the packs for as small as before they were repeated for each block, and would broadcast them
+    found = asked.hint("merge").join(blocks, "block").drop("block").mapInPandas(
         search, f"query_id long, {id_col} long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
     return (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
