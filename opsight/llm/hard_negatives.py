@@ -170,7 +170,10 @@ class CoverForest:
         self.width, self.square = max(1, measured[1] or 0), float(measured[2] or 0)
         width, square = self.width, self.square
 
-        sample = [r["vector"] for r in rows.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_ROWS).select("vector").collect()]
+        # each task sends the driver its first rows by hash: all tasks together twice the sample, not one sample each
+        draw, share = F.xxhash64("row"), 2 * SAMPLE_ROWS / max(1, measured[0])
+        few = rows.where(draw < F.lit(int(2**64 * share) - 2**63)) if share < 1 else rows
+        sample = [r["vector"] for r in few.orderBy(draw, "row").limit(SAMPLE_ROWS).select("vector").collect()]
         points = even_norms(padded(sample, width), square) if sample else np.zeros((1, width + 1))
         chosen, _ = spread_centres(points, min(GROUPS, 1 + measured[0] // BLOCK_ROWS))
         self.centres = centres = points[chosen]
@@ -224,7 +227,8 @@ class CoverForest:
                 for packed in batch.to_dict("records"):
                     yield search_block(packed, packed["queries"], width, square, same_label, k)
 
-        return (packs.join(self.blocks, ["group", "part"]).drop("group", "part")
+        # Spark takes the packs for as small as before they were repeated for each block, and would broadcast them
+        return (packs.hint("merge").join(self.blocks, ["group", "part"]).drop("group", "part")
                 .mapInPandas(found, "row long, window int, id long, score long"))
 
     def best_in_windows(self, asked: DataFrame, same_label: bool, k: int) -> DataFrame:

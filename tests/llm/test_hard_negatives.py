@@ -56,3 +56,10 @@ def test_balls_cover_their_members():
         assert np.linalg.norm(points[order[first:last]] - points[centre], axis=1).max() <= radius + 1e-9
         leaves += (last - first) * (child == 0)
     assert leaves == 3000
+
+
+def test_packs_of_anchors_are_not_broadcast(spark, small_blocks, capsys):
+    rows = [(i, i % 2, [float(i % 7), float(i % 11)]) for i in range(1000)]
+    hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), F.col("vec_id") % 20 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [group" in plan and "BroadcastHashJoin [group" not in plan
