@@ -27,6 +27,7 @@ from opsight.functions import draws
 from opsight.operators.sampling import nth_smallest, select_smallest
 
 EULER_GAMMA = 0.5772156649015329
+WALK_ROWS = 250  # rows that walk all trees at once
 TREE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size long"
 
 
@@ -120,15 +121,24 @@ class IsolationForestModel:
             return out
         feat, thr, left, right, leaf_path = self._flat()
         Xo = np.ascontiguousarray(X[ok])
-        m, d = Xo.shape
-        Xf = Xo.ravel()
-        row_off = (np.arange(m) * d)[:, None]
-        node = np.broadcast_to((np.arange(T) * self.feature.shape[1])[None, :], (m, T)).copy()
-        for _ in range(self.max_depth):
-            xv = Xf.take(row_off + feat.take(node))
-            node = np.where(xv < thr.take(node), left.take(node), right.take(node))
-        path = leaf_path.take(node)
-        out[ok] = 2.0 ** (-path.mean(axis=1) / float(average_path(self.psi)))
+        scores = np.empty(len(Xo))
+        roots = (np.arange(T) * self.feature.shape[1])[:, None]
+        children = np.column_stack([right, left]).ravel()
+        for start in range(0, len(Xo), WALK_ROWS):
+            Xf = Xo[start:start + WALK_ROWS].T.ravel()  # feature by feature
+            m = len(Xf) // Xo.shape[1]
+            column, places = feat * m, np.arange(m)
+            # tree by tree, as the nodes of one tree fit in the processor's cache
+            node = np.broadcast_to(roots, (T, m)).copy()
+            for _ in range(self.max_depth):
+                at = column.take(node, mode="clip")
+                at += places
+                goes_left = Xf.take(at, mode="clip") < thr.take(node, mode="clip")
+                node *= 2
+                node += goes_left
+                node = children.take(node, mode="clip")
+            scores[start:start + m] = np.ascontiguousarray(leaf_path.take(node).T).mean(axis=1)
+        out[ok] = 2.0 ** (-scores / float(average_path(self.psi)))
         return out
 
     def score_column(self, spark: SparkSession, columns: list[str] | None = None) -> Column:
