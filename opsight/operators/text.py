@@ -14,12 +14,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsight.functions.textmodels import CONTEXT_MARK, QUESTION_MARK, SENTIMENT_INSTRUCTION, TextBackend, local_backend
+from opsight.functions.vectors import vector_array
 
 RETRIES = 2
+EMBED_ROWS = 500
 LABELS = ("Positive", "Negative", "Neutral")
 
 
@@ -92,18 +95,19 @@ def sentiment(col: Column, factory=local_backend) -> Column:
 
 
 def embed(col: Column, dim: int = 768, factory=local_backend) -> Column:
-    """``array<float>`` embedding of width ``dim``; null text gives a null vector."""
-    @F.pandas_udf("array<float>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """``array<float>`` embedding of width ``dim``; null text gives a null vector.
+
+    Vectors go to Spark as one flat Arrow buffer, filled by EMBED_ROWS texts at a time.
+    """
+    @F.arrow_udf("array<float>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         backend = factory()
-        for s in batches:
-            out = [None] * len(s)
-            idx = np.flatnonzero(s.notna().to_numpy())
-            if idx.size:
-                vecs = backend.embed(s.iloc[idx].tolist(), dim).astype(np.float32)
-                for j, i in enumerate(idx):
-                    out[i] = vecs[j]
-            yield pd.Series(out, dtype=object)
+        for texts in batches:
+            given = texts.drop_null()
+            vectors = np.empty((len(given), dim), dtype=np.float32)
+            for start in range(0, len(given), EMBED_ROWS):
+                vectors[start:start + EMBED_ROWS] = backend.embed(given[start:start + EMBED_ROWS].to_pylist(), dim)
+            yield vector_array(vectors, texts.is_valid().to_numpy(zero_copy_only=False))
     return F.when(col.isNotNull(), run(col))
 
 

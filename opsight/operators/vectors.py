@@ -2,9 +2,9 @@
 
 Questions are broadcast in chunks of at most ``max_broadcast`` rows.
 Each corpus partition is then mapped with ``mapInPandas``: distances to every question
-are computed for a whole Arrow batch with numpy (in double precision), and for search
-only the k best rows per question leave the batch, so the final exact ranking shuffles
-at most k rows per question per batch, never the question x corpus pairs.
+are computed for 1,000 rows at a time with numpy (in double precision), and for search
+only the k best of these per question leave the task, so the final exact ranking shuffles
+at most k rows per question for each 1,000, never the question x corpus pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_BROADCAST = 10_000
+ROWS = 1_000  # corpus rows compared at once; their vectors are held in double precision
 
 
 def _question_chunks(questions: DataFrame, max_broadcast: int) -> Iterator[list]:
@@ -31,7 +32,7 @@ def _question_chunks(questions: DataFrame, max_broadcast: int) -> Iterator[list]
 def _mapper(bc, ckey: str, cvec: str, carry: list[str], k: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         questions = bc.value
-        for pdf in batches:
+        for pdf in (batch.iloc[start:start + ROWS] for batch in batches for start in range(0, len(batch), ROWS)):
             keys = pdf[ckey].to_numpy()
             vecs = pdf[cvec].to_numpy()
             width = np.array([-1 if v is None else len(v) for v in vecs])
