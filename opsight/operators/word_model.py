@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.vectors import vector_array
 from opsight.session import fresh_path
 from opsight.sources.tables import write_table
 
@@ -100,17 +101,17 @@ def _mean_vector(vectors: DataFrame):
     table = vectors.sparkSession.sparkContext.broadcast(
         ({r[0]: i for i, r in enumerate(rows)}, np.array([r[1] for r in rows], dtype=np.float32).reshape(len(rows), -1)))
 
-    @F.pandas_udf("array<float>")
-    def mean(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<float>")
+    def mean(texts: pa.Array) -> pa.Array:
         places, matrix = table.value
-
-        def one(text):
-            found = [places[w] for w in (() if text is None else text) if w in places]
+        means, valid = np.zeros((len(texts), matrix.shape[1]), dtype=np.float32), np.zeros(len(texts), dtype=bool)
+        for i, text in enumerate(texts):  # one text's words at a time
+            found = [places[w] for w in text.as_py() or () if w in places]
             total = matrix[found].sum(axis=0, dtype=np.float64) if found else np.zeros(1)
             length = np.linalg.norm(total)
-            return (total / length).astype(np.float32) if length > 0 else None
-
-        return pd.Series([one(t) for t in texts], dtype=object)
+            if length > 0:
+                means[i], valid[i] = total / length, True
+        return vector_array(means[valid], valid)
 
     return mean
 
