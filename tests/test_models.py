@@ -46,6 +46,22 @@ def test_failure_model_is_the_same_for_any_partitioning(spark):
     assert one.toDebugString.split("\n")[1:] == two.toDebugString.split("\n")[1:]
 
 
+def test_large_tables_are_trained_on_as_groups_that_count_every_row(spark, monkeypatch):
+    monkeypatch.setattr(FM, "ROWS_AS_THEY_ARE", 2000)
+    data = spark.range(40_000).select(
+        F.array(F.rand(1) * 10, F.randn(2), (F.col("id") % 1000 == 0).cast("double")).alias("features"),
+        ((F.rand(1) > 0.7) | (F.col("id") % 1000 == 0)).cast("int").alias("has_failed")).localCheckpoint()
+    groups = FM.grouped(data.select("features", F.col("has_failed").alias("__label")), 16, 20).collect()
+    assert len(groups) < 4000 and abs(sum(g["__weight"] for g in groups) - 40_000) < 1e-6
+    assert max(g["__weight"] for g in groups) <= 20
+    assert abs(sum(g["__weight"] for g in groups if g["features"][2] == 1) - 40) < 1e-6  # the few rows with the flag
+    assert {g["features"][2] for g in groups} == {0, 1}
+    one, two = (FM.train(d, n_trees=5, max_depth=6) for d in (data.coalesce(1), data.repartition(7)))
+    assert one.toDebugString.split("\n")[1:] == two.toDebugString.split("\n")[1:]
+    scored = FM.score(one, data.withColumns({"vibration_x_g": F.lit(1.0), "fuel_rail_pressure_psi": F.lit(1.0)}))
+    assert scored.agg(F.avg(((F.col("probability_failed") > 0.5) == (F.col("has_failed") == 1)).cast("int"))).first()[0] > 0.97
+
+
 def test_calls_without_a_stored_score_are_scored(spark, odd_dir):
     calls = C.distinct_calls(spark.read.parquet(os.path.join(odd_dir, "calls.parquet")))
     prod = C.with_calendar(C.split_calls(calls, "PROD"))
