@@ -114,3 +114,19 @@ def test_risk_history_appends_one_score_per_vehicle_per_run(spark, odd_dir):
     assert second.count() == 2 * first
     assert second.groupBy("vin", "scored_at").count().filter("count > 1").count() == 0
     assert W.risk_crossings(second).count() >= 0
+
+
+def test_trees_are_walked_once_for_readings_between_the_same_splits(spark, monkeypatch):
+    walked, vectors = [], FM._vectors
+    monkeypatch.setattr(FM, "_vectors", lambda df: walked.append(df) or vectors(df))
+    data = spark.range(4000).select(
+        F.array((F.col("id") % 64).cast("double"), F.randn(2), (F.col("id") % 3 - 1).cast("double")).alias("features"),
+        (F.col("id") % 64 > F.rand(1) * 64).cast("int").alias("has_failed")).localCheckpoint()
+    model = FM.train(data, n_trees=5, max_depth=4)
+    on_splits = [([a, b, 0.0],) for a in FM.split_values(model)[0] for b in [*FM.split_values(model)[1], float("nan")]]
+    rows = data.select("features").union(spark.createDataFrame(on_splits, "features array<double>"))
+    rows = rows.withColumns({"vibration_x_g": F.lit(1.0), "fuel_rail_pressure_psi": F.lit(1.0)})
+    found = FM.score(model, rows, "p")
+    assert walked[-1].count() < 0.8 * rows.count()
+    direct = model.transform(vectors(rows)).select("features", FM.vector_to_array("probability")[1].alias("p"))
+    assert sorted(map(repr, found.select("features", "p").collect())) == sorted(map(repr, direct.collect()))
