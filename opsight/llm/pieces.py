@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -28,21 +28,27 @@ from opsight.llm.tables import corpus_table
 
 SPACE = "▁"
 LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?!{SPACE})[\W\d_¹²³]"
-CACHE_ENTRIES, CACHED_CHARS, COMMIT_EVERY = 100_000, 48, 64
+CACHED_WORDS, CACHED_CHARS, CACHED_PAIRS, COMMIT_EVERY = 50_000, 48, 300_000, 64
 Path = tuple[int, int]  # where the last piece before a boundary starts, and its id
 
 
 class KnownWords(dict):
-    """Word -> ids, found when a word is first asked for."""
+    """Word -> ids as 32-bit numbers, found when a word is first asked for.
+
+    Words in use outlast a full table: they are taken over from the one before.
+    """
 
     def __init__(self, codec: PieceCodec):
         super().__init__()
-        self.codec = codec
+        self.codec, self.before = codec, {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.codec.word_ids(word)
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = array("i", self.codec.word_ids(word)).tobytes()
         if len(word) <= CACHED_CHARS:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= CACHED_WORDS:
+                self.before = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -78,7 +84,7 @@ class Neighbours(dict):
         self.scores, self.edges, self.n_ids = scores, edges, n_ids
 
     def __missing__(self, pair: int) -> bool:
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= CACHED_PAIRS:
             self.clear()
         left, right = divmod(pair, self.n_ids)
         self[pair] = fits = self.apart(self.edges[left][1], self.edges[right][0])
@@ -151,6 +157,20 @@ class PieceCodec:
                     done = shared
         yield from self._back(paths, len(text), done)
 
+    def short_ids(self, text: str) -> list[int]:
+        """Ids of a text of known characters that is too short to commit any before its end."""
+        fits, n, last = self.fits, len(self.data), -1
+        pieces, lengths = [0] * len(text), [0] * len(text)  # of the best last piece, by where it ends
+        for at, (length, piece) in self.pieces.iter(text):
+            if at != last and (at < length or fits[pieces[at - length] * n + piece]):
+                pieces[at], lengths[at] = piece, length
+                last = at
+        ids, at = [], len(text) - 1
+        while at >= 0:
+            ids.append(pieces[at])
+            at -= lengths[at]
+        return ids[::-1]
+
     @staticmethod
     def _back(paths: dict[int, Path], end: int, start: int) -> list[int]:
         pieces = []
@@ -159,25 +179,25 @@ class PieceCodec:
             pieces.append(piece)
         return pieces[::-1]
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
+    def word_ids(self, word: str) -> list[int]:
         """Ids of one word with its spaces; characters without a piece become their bytes."""
         if self.alphabet.issuperset(word):
-            return tuple(self.stream(word))
+            return self.short_ids(word) if len(word) < COMMIT_EVERY else list(self.stream(word))
         out: list[int] = []
         for known, part in groupby(word, self.alphabet.__contains__):
             part = "".join(part)
             out.extend(self.stream(part) if known else map(self.bytes.__getitem__, part.encode()))
-        return tuple(out)
+        return out
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         words = self.words.findall(SPACE + text.replace(" ", SPACE))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
-        text = b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self.data.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 

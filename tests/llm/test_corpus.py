@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from opsight.llm import pieces
 from opsight.llm.contamination import benchmark_hits, without_benchmark
 from opsight.llm.html_text import extract_text, main_text
 from opsight.llm.near_copies import near_copies
@@ -120,6 +121,16 @@ def test_token_counts_equal_the_library(spark):
     assert [found[i] for i in range(len(texts))] == [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
 
 
+def test_words_in_use_outlast_a_full_table(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 2)
+    codec, found = pieces.PieceCodec(read_model()), []
+    find = codec.word_ids
+    monkeypatch.setattr(codec, "word_ids", lambda word: found.append(word) or find(word))
+    text = "one two one three one four one five one"
+    assert codec.decode(codec.encode(text)) == text
+    assert found.count("▁one") == 1
+
+
 def test_pieces_equal_the_library_and_decode_back(spark):
     model, docs = read_model(), table(spark, ODD)
     rows = {r["doc_id"]: r for r in decode_pieces(encode_pieces(docs, model), model).collect()}
